@@ -62,7 +62,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     error: a machine-local folder would not be visible to other executors.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or sc.getConf().get(CHECKPOINT_KEY, None)
+    # The configured folder itself is stable across sessions (the context's
+    # own checkpoint folder adds a per-context subfolder), so restartable
+    # jobs find their earlier progress there.
+    root = sc.getConf().get(CHECKPOINT_KEY, None) or sc.getCheckpointDir()
     if not root:
         if not _is_local(spark):
             raise RuntimeError(
