@@ -1,12 +1,12 @@
 """Keyed upsert (merge) without a transactional table format.
 
-The merge is expressed as one union plus one aggregate: target rows and
-source rows are tagged, unioned and reduced to one row per key.  Source
-rows win over target rows (update), keys only in the source are inserted,
-keys only in the target are kept (or dropped with ``delete_missing``).
-With ``only_newer`` a target row is replaced only by a source row later in
+Source rows win over target rows (update), keys only in the source are
+inserted, keys only in the target are kept (or dropped with
+``delete_missing``).  The plain merge is the target rows whose key the
+source lacks (an anti join on the keys) plus the source.  With
+``only_newer`` a target row is replaced only by a source row later in
 ``order_by``, which makes the result independent of how the input was
-batched.
+batched; that merge unions both sides and keeps the latest row per key.
 
 Keys compare with NULL equal to NULL, so a row with a NULL key field is
 updated like any other instead of being inserted again on every run.
@@ -82,16 +82,20 @@ def upsert(
     if target is None:
         return src
     src = src.select(*target.columns)
-    tgt = target
-    if delete_missing:
-        present = _key_set(src, keys)
-        tgt = tgt.join(present, _null_safe_on(tgt, present, keys), "left_semi")
-    side = "__side"
-    both = tgt.withColumn(side, F.lit(0)).unionByName(src.withColumn(side, F.lit(1)))
     if only_newer:
         if not order_by:
             raise ValueError("only_newer needs order_by")
-        order = [*order_by, side]
-    else:
-        order = [side]
-    return latest_per_key(both, keys, order).drop(side)
+        tgt = target
+        if delete_missing:
+            present = _key_set(src, keys)
+            tgt = tgt.join(present, _null_safe_on(tgt, present, keys), "left_semi")
+        side = "__side"
+        both = tgt.withColumn(side, F.lit(0)).unionByName(src.withColumn(side, F.lit(1)))
+        return latest_per_key(both, keys, [*order_by, side]).drop(side)
+    if delete_missing:
+        # Every kept key is in the source, and the source wins: the new
+        # snapshot is the (de-duplicated) source itself.
+        return src
+    present = _key_set(src, keys)
+    kept = target.join(present, _null_safe_on(target, present, keys), "left_anti")
+    return kept.unionByName(src)

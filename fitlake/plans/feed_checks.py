@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from fitlake.functions.keys import plain_concatenation, surrogate_key
 from fitlake.functions.numbers import strip_edges
 from fitlake.functions.text import normal_spacing_col
-from fitlake.operators.aggregates import latest_per_key
 from fitlake.plans import inputs
-from fitlake.plans.layers import VEHICLE_KEY, exploded_feed, vehicle_batch
+from fitlake.plans.layers import VEHICLE_KEY, exploded_feed, latest_feed_rows, vehicle_batch
 
 FEED_COLUMNS = ["lote", "coletado_em", "ano", "codigo_fabricante", "complemento", "fabricante", "marca", "modelo"]
 PROFILED = ["ano", "codigo_fabricante", "complemento", "fabricante", "marca", "modelo"]
@@ -104,9 +103,8 @@ def feed_lote_diff_of(feed: DataFrame) -> DataFrame:
     row) and shifted by one run; a full outer join on (run, key) then
     compares run k with run k-1.  Keys compare NULL-safely through the
     collision-free key hash."""
-    rows = exploded_feed(feed).select("lote", *VEHICLE_KEY, "fabricante", "coletado_em")
-    per_run = latest_per_key(rows, ["lote", *VEHICLE_KEY], ["coletado_em", "fabricante"])
-    keyed = per_run.select("lote", surrogate_key(VEHICLE_KEY).alias("__id"), "fabricante")
+    per_run = latest_feed_rows(feed, ["lote"])
+    keyed = per_run.select("lote", surrogate_key(VEHICLE_KEY).alias("__id"), F.col("__best.fabricante").alias("fabricante"))
     cur = keyed.select("lote", "__id", F.col("fabricante").alias("__now"), F.lit(True).alias("__in_now"))
     prev = keyed.select((F.col("lote") + 1).alias("lote"), "__id", F.col("fabricante").alias("__before"), F.lit(True).alias("__in_before"))
     lotes = feed.select("lote").distinct()
@@ -152,11 +150,19 @@ def maker_name_variants_of(feed: DataFrame) -> DataFrame:
 
 def batch_duplicate_keys_of(feed: DataFrame) -> DataFrame:
     """Vehicle keys on two or more rows of one sync run (each repeated
-    token counts), with the distinct manufacturers among them."""
-    rows = exploded_feed(feed)
+    token counts), with the distinct manufacturers among them.
+
+    Rows are first counted per (run, unsplit record, manufacturer), so the
+    explode multiplies the reduced rows, not every repeated row."""
+    per_record = (
+        feed.where(F.col("complemento").isNotNull())
+        .groupBy("lote", *VEHICLE_KEY, "fabricante")
+        .agg(F.count(F.lit(1)).alias("__n"))
+    )
+    tokens = exploded_feed(per_record)
     return (
-        rows.groupBy("lote", *VEHICLE_KEY)
-        .agg(F.count(F.lit(1)).alias("linhas"), F.count_distinct("fabricante").alias("fabricantes"))
+        tokens.groupBy("lote", *VEHICLE_KEY)
+        .agg(F.sum("__n").alias("linhas"), F.count_distinct("fabricante").alias("fabricantes"))
         .where(F.col("linhas") >= 2)
     )
 

@@ -11,7 +11,7 @@
   then to every compatible vehicle.
 
 Each builder is a pure ``DataFrame -> DataFrame`` function; the jobs in
-``fitlake.plans.jobs`` add reading and writing.
+``fitlake.plans.pipeline`` add reading and writing.
 """
 
 from __future__ import annotations
@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 
 from fitlake.functions.keys import surrogate_key
 from fitlake.functions.numbers import parse_decimal
-from fitlake.operators.aggregates import latest_per_key
 from fitlake.operators.columns import prefix_columns, slug_columns, slug_names, stamp, tag
 from fitlake.operators.joins import attach_matches, resolve_alias
 from fitlake.operators.merge import upsert
@@ -105,12 +104,40 @@ def exploded_feed(feed: DataFrame) -> DataFrame:
     return explode_delimited(feed, "complemento", "|")
 
 
+def latest_feed_rows(feed: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Latest (lote, coletado_em, fabricante) per vehicle key (and extra
+    ``keys``), as struct column ``__best``.
+
+    The feed repeats each record in many sync runs, so the maximum is
+    taken first per unsplit record (before the explode multiplies rows),
+    then per variant token; the maximum is associative, so the result is
+    the same as reducing the exploded rows directly, with far fewer rows
+    sorted and shuffled.  A 64-bit hash of the grouping columns leads the
+    grouping keys so the aggregation sort compares mostly fixed-width
+    prefixes instead of strings."""
+    record = [*keys, *VEHICLE_KEY]
+    order = F.struct(*[F.col(c) for c in FEED_ORDER])
+    per_record = (
+        feed.where(F.col("complemento").isNotNull())
+        .withColumn("__h", F.xxhash64(*record))
+        .groupBy("__h", *record)
+        .agg(F.max(order).alias("__best"))
+        .drop("__h")
+    )
+    tokens = explode_delimited(per_record, "complemento", "|")
+    return (
+        tokens.withColumn("__h", F.xxhash64(*record))
+        .groupBy("__h", *record)
+        .agg(F.max("__best").alias("__best"))
+        .drop("__h")
+    )
+
+
 def vehicle_batch(feed: DataFrame, at: datetime | None = DEFAULT_LOAD_TIME) -> DataFrame:
     """The feed rows reduced to one silver row per vehicle key: part
     manufacturer from the latest row by (lote, coletado_em), remaining ties
     to the greatest manufacturer."""
-    rows = exploded_feed(feed).select(*VEHICLE_KEY, "fabricante", "lote", "coletado_em")
-    latest = latest_per_key(rows, VEHICLE_KEY, FEED_ORDER)
+    latest = latest_feed_rows(feed).withColumn("fabricante", F.col("__best.fabricante"))
     keyed = stamp(latest, at=at).withColumn("id", surrogate_key(VEHICLE_KEY))
     return keyed.select(*SILVER_VEHICLE_COLUMNS)
 

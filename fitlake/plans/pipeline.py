@@ -173,19 +173,58 @@ def gold_from_sources(
     candidate_name: str = DEFAULT_CANDIDATE,
     feed: DataFrame | None = None,
 ) -> DataFrame:
-    """The gold table computed from the raw inputs in one lazy plan."""
+    """The gold table computed from the raw inputs in one lazy plan (for
+    small inputs and tests; jobs persist silver first, see
+    ``persisted_silver``)."""
     products = silver_products(inputs.catalog(spark, source_dir), at=at)
     alias = silver_alias(stamp(inputs.aliases(spark, source_dir), at=at))
     vehicles = vehicle_batch(feed if feed is not None else inputs.feed(spark, source_dir), at)
     return gold(products, alias, vehicles, candidate_name, at)
 
 
+def persisted_silver(
+    spark: SparkSession, source_dir: str, lake: str, at: datetime | None = DEFAULT_LOAD_TIME
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Write silver products, alias and vehicles (all sync runs) and return
+    them read back from storage.
+
+    Gold reads each silver table more than once (matched rows, rows
+    without an alias, rows without vehicles); reading stored tables keeps
+    the pivot and the feed reduction from being recomputed per branch, and
+    cuts the lineage a lost executor would otherwise replay."""
+    products = overwrite_table(
+        silver_products(inputs.catalog(spark, source_dir), at=at), "silver_products", f"{lake}/silver/products"
+    )
+    alias = overwrite_table(
+        silver_alias(stamp(inputs.aliases(spark, source_dir), at=at)), "silver_alias", f"{lake}/silver/alias"
+    )
+    vehicles = overwrite_table(
+        vehicle_batch(inputs.feed(spark, source_dir), at), "silver_vehicles_all", f"{lake}/silver/vehicles_all"
+    )
+    return products, alias, vehicles
+
+
+def gold_persisted(
+    spark: SparkSession,
+    source_dir: str,
+    lake: str,
+    at: datetime | None = DEFAULT_LOAD_TIME,
+    candidate_name: str = DEFAULT_CANDIDATE,
+) -> DataFrame:
+    """Gold over the persisted silver tables (lazy; the silver tables are
+    written by this call)."""
+    products, alias, vehicles = persisted_silver(spark, source_dir, lake, at)
+    return gold(products, alias, vehicles, candidate_name, at)
+
+
 def gold_compatibility_build(
     spark: SparkSession, source_dir: str, at: datetime | None = DEFAULT_LOAD_TIME, lake: str | None = None
 ) -> DataFrame:
-    """Build gold and write it in parallel, replacing rows and schema."""
+    """Build gold from the persisted silver layer and write it in
+    parallel, replacing rows and schema."""
     lake = lake or lake_root(spark, source_dir)
-    return overwrite_table(gold_from_sources(spark, source_dir, at), "gold_compatibility", f"{lake}/gold/compatibility")
+    table = gold_persisted(spark, source_dir, lake, at)
+    return overwrite_table(table, "gold_compatibility", f"{lake}/gold/compatibility")
 
 
 def gold_single_file_export(
@@ -193,7 +232,7 @@ def gold_single_file_export(
 ) -> DataFrame:
     """Export gold as a plain Parquet folder of ``num_files`` files."""
     lake = lake or lake_root(spark, source_dir)
-    exported = export_files(gold_from_sources(spark, source_dir), f"{lake}/export/gold", num_files)
+    exported = export_files(gold_persisted(spark, source_dir, lake), f"{lake}/export/gold", num_files)
     return exported.select(*GOLD_EXPORT_COLUMNS)
 
 
@@ -205,11 +244,15 @@ LEFT JOIN silver_vehicles_view AS v ON a.codigo_fabricante = v.codigo_fabricante
 """
 
 
-def gold_sql_view(spark: SparkSession, source_dir: str, at: datetime | None = DEFAULT_LOAD_TIME) -> DataFrame:
+def gold_sql_view(
+    spark: SparkSession, source_dir: str, at: datetime | None = DEFAULT_LOAD_TIME, lake: str | None = None
+) -> DataFrame:
     """Gold as one SQL statement over the registered silver tables."""
-    silver_products(inputs.catalog(spark, source_dir), at=at).createOrReplaceTempView("silver_products_view")
-    silver_alias(stamp(inputs.aliases(spark, source_dir), at=at)).createOrReplaceTempView("silver_alias_view")
-    vehicle_batch(inputs.feed(spark, source_dir), at).createOrReplaceTempView("silver_vehicles_view")
+    lake = lake or lake_root(spark, source_dir)
+    products, alias, vehicles = persisted_silver(spark, source_dir, lake, at)
+    products.createOrReplaceTempView("silver_products_view")
+    alias.createOrReplaceTempView("silver_alias_view")
+    vehicles.createOrReplaceTempView("silver_vehicles_view")
     joined = spark.sql(GOLD_SQL)
     return joined.select(
         joined["codigo"].alias("produto_codigo_alias"),
@@ -253,7 +296,7 @@ def warehouse_gold_publish(spark: SparkSession, source_dir: str, lake: str | Non
     """Publish gold to the warehouse table, replacing its content."""
     lake = lake or lake_root(spark, source_dir)
     fmt, options = warehouse_options(lake)
-    back = publish(gold_from_sources(spark, source_dir), fmt, options)
+    back = publish(gold_persisted(spark, source_dir, lake), fmt, options)
     return back.select(
         "produto_codigo_alias", "produto_codigo_original_fabricante", "produto_categoria",
         "veiculo_ano", "veiculo_marca", "veiculo_modelo",
@@ -294,5 +337,5 @@ def warehouse_reports(spark: SparkSession, source_dir: str, lake: str | None = N
     five report questions."""
     lake = lake or lake_root(spark, source_dir)
     fmt, options = warehouse_options(lake)
-    publish(gold_from_sources(spark, source_dir), fmt, options)
+    publish(gold_persisted(spark, source_dir, lake), fmt, options)
     return five_reports(read_warehouse(spark, fmt, options))
