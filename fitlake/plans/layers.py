@@ -246,18 +246,26 @@ class GoldParts:
     def vehicle_side(self, cols: Sequence[str]) -> DataFrame:
         """Distinct (OEM code, cols) of silver vehicles."""
         src = [self.VEHICLE_SOURCE[c] for c in cols]
+        rows = self.feed.where(F.col("complemento").isNotNull()).select("codigo_fabricante", *src)
         if "complemento" in src:
-            rows = exploded_feed(self.feed)
-        else:
-            rows = self.feed.where(F.col("complemento").isNotNull())
+            # Distinct unsplit records first: the feed repeats them run after
+            # run, and the explode should multiply only distinct ones.
+            rows = exploded_feed(rows.distinct())
         return rows.select(
             F.col("codigo_fabricante").alias("__code"), *[F.col(s).alias(c) for s, c in zip(src, cols)]
         ).distinct()
 
     def tuples(self, product_cols: Sequence[str] = (), vehicle_cols: Sequence[str] = ()) -> DataFrame:
         """Distinct gold tuples over ``product_cols``, the OEM code and
-        ``vehicle_cols`` (gold column names)."""
+        ``vehicle_cols`` (gold column names).
+
+        A plain left join is enough here: the vehicle side is already
+        distinct per code, so even the universal part contributes at most
+        one row per distinct vehicle tuple (bounded by the vehicle domain,
+        not by feed volume)."""
         left = self.product_side(product_cols)
         if not vehicle_cols:
             return left
-        return attach_matches(left, self.vehicle_side(vehicle_cols), GOLD_CODE, "__code")
+        right = self.vehicle_side(vehicle_cols)
+        joined = left.join(right, left[GOLD_CODE] == right["__code"], "left")
+        return joined.drop("__code")
