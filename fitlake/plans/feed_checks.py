@@ -269,3 +269,38 @@ def oem_codes_without_products(spark: SparkSession, source_dir: str) -> DataFram
         F.count(F.lit(1)).alias("linhas"), F.max("lote").alias("ultimo_lote")
     )
     return per_code.join(reached, per_code["codigo_fabricante"] == reached["__oem"], "left_anti")
+
+
+def vehicle_key_history_of(feed: DataFrame) -> DataFrame:
+    """Type-2 history of silver vehicles: per vehicle key, one row per
+    stretch of sync runs over which the merged part manufacturer stayed
+    the same.
+
+    Each run's value for a key is its latest row in that run.  A run that
+    does not carry the key leaves silver unchanged, so only a different
+    manufacturer (NULL-safe) opens a new version.  ``desde_lote`` is the
+    run that set the value, ``ate_lote`` the last run before the next
+    version (NULL while current).  Windows are partitioned by key, and a
+    key has at most one row per run."""
+    per_run = latest_feed_rows(feed, ["lote"]).select(
+        "lote", *VEHICLE_KEY, F.col("__best.fabricante").alias("fabricante")
+    )
+    by_key = Window.partitionBy(*VEHICLE_KEY).orderBy("lote")
+    opened = ~F.col("fabricante").eqNullSafe(F.lag("fabricante").over(by_key)) | F.lag("lote").over(by_key).isNull()
+    versions = per_run.withColumn("__v", F.sum(opened.cast("int")).over(by_key.rowsBetween(Window.unboundedPreceding, 0)))
+    stretches = versions.groupBy(*VEHICLE_KEY, "__v").agg(
+        F.min("lote").alias("desde_lote"), F.first("fabricante").alias("fabricante")
+    )
+    following = F.lead("desde_lote").over(Window.partitionBy(*VEHICLE_KEY).orderBy("desde_lote"))
+    return stretches.select(
+        *VEHICLE_KEY,
+        "fabricante",
+        "desde_lote",
+        (following - 1).alias("ate_lote"),
+        following.isNull().alias("vigente"),
+    )
+
+
+def vehicle_key_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Manufacturer history of every vehicle key across sync runs."""
+    return vehicle_key_history_of(inputs.feed(spark, source_dir))

@@ -306,3 +306,19 @@ def gold_fanout_by_product(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     total = fanout.agg(F.sum("linhas")).scalar()
     return fanout.withColumn("fracao", (F.col("linhas") / total).cast("double"))
+
+
+def category_vehicle_coverage_of(gold: DataFrame) -> DataFrame:
+    """Per product category: distinct vehicles (make and model, both
+    non-NULL) fitted by some product of the category, and distinct OEM
+    codes; categories with none give 0."""
+    return gold.groupBy("produto_categoria").agg(
+        F.count_distinct(MARCA, MODELO).alias("veiculos"),
+        F.count_distinct(GOLD_CODE).alias("codigos_oem"),
+    )
+
+
+def category_vehicle_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many vehicles each product category covers."""
+    parts = inputs.gold_parts(spark, source_dir)
+    return category_vehicle_coverage_of(parts.tuples(["produto_categoria"], [MARCA, MODELO]))

@@ -177,3 +177,13 @@ def test_warehouse_reports_equal_the_report_jobs(spark, mid_dir):
         "top_year": top_year["qtd_produtos"],
         "top_year_year": top_year["veiculo_ano"],
     }
+
+
+def test_current_history_versions_equal_silver(spark, odd_dir):
+    from fitlake.plans import feed_checks
+
+    history = feed_checks.vehicle_key_history(spark, odd_dir)
+    current = history.where("vigente").drop("desde_lote", "ate_lote", "vigente")
+    silver = pipeline.vehicle_batch(inputs.feed(spark, odd_dir)).select(*current.columns)
+    assert current.exceptAll(silver).count() == 0 and silver.exceptAll(current).count() == 0
+    assert history.where("ate_lote < desde_lote").count() == 0

@@ -26,6 +26,7 @@ REPORT_JOBS = [
     "vehicle_parts_index",
     "products_without_fitment",
     "gold_fanout_by_product",
+    "category_vehicle_coverage",
 ]
 
 
