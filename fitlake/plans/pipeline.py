@@ -42,11 +42,16 @@ GOLD_EXPORT_COLUMNS = [
 ]
 
 
+# Version of the folder layout under the lake root; a layout change gets a
+# fresh folder instead of reading markers written in an older layout.
+LAKE_LAYOUT = 2
+
+
 def lake_root(spark: SparkSession, source_dir: str) -> str:
     """The lake folder for the inputs in ``source_dir`` (stable, so a
     restarted job finds its own earlier progress)."""
     tag = hashlib.sha1(source_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    return f"{checkpoint_root(spark)}/fitlake-lake-{tag}"
+    return f"{checkpoint_root(spark)}/fitlake-lake-v{LAKE_LAYOUT}-{tag}"
 
 
 # -- bronze -----------------------------------------------------------------------

@@ -13,8 +13,6 @@ works on HDFS, object stores and local disk.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -45,24 +43,6 @@ def overwrite_table(
     return df.sparkSession.read.format(format).load(path)
 
 
-def write_snapshot(
-    df: DataFrame, name: str, root: str, format: str = "parquet"
-) -> tuple[DataFrame, str]:
-    """Write ``df`` to a new snapshot folder under ``root`` and repoint the
-    catalog name ``name`` to it.  Safe when ``df`` reads the current
-    snapshot of the same table."""
-    spark = df.sparkSession
-    path = f"{root.rstrip('/')}/snapshot={uuid.uuid4().hex}"
-    df.write.mode("errorifexists").format(format).save(path)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.catalog.createTable(name, path=path, source=format)
-    return spark.table(name), path
-
-
-def table_exists(spark: SparkSession, name: str) -> bool:
-    return spark.catalog.tableExists(name)
-
-
 def export_files(df: DataFrame, path: str, num_files: int = 1) -> DataFrame:
     """Plain Parquet folder holding exactly ``num_files`` data files, for a
     loader that cannot read a partitioned table.  Column names get ``_`` in
@@ -92,34 +72,39 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def list_files(spark: SparkSession, path: str) -> list[str]:
-    """Names of the entries directly under ``path`` (empty if missing)."""
-    fs, jpath = _fs(spark, path)
-    if not fs.exists(jpath):
+def _marker_versions(spark: SparkSession, path: str) -> list[int]:
+    fs, jdir = _fs(spark, path)
+    if not fs.exists(jdir):
         return []
-    return sorted(str(s.getPath().getName()) for s in fs.listStatus(jpath))
+    names = [str(st.getPath().getName()) for st in fs.listStatus(jdir)]
+    return sorted(int(n[2:]) for n in names if n.startswith("v=") and n[2:].isdigit())
 
 
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
-    """Create (or replace) a small marker file atomically enough for a
-    single writer: write to a temporary name, then rename."""
-    fs, jpath = _fs(spark, path)
+    """Record a new value for the marker ``path``.
+
+    A marker is a folder of numbered versions; each write creates the next
+    version file and never touches older ones, so a crash at any point
+    leaves either the old or the new value readable (file creation is
+    atomic on HDFS, local disks and object stores).  Creating a version
+    that already exists fails, which exposes a second concurrent writer."""
+    versions = _marker_versions(spark, path)
+    fs, _ = _fs(spark, path)
     jvm = spark.sparkContext._jvm
-    tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
-    stream = fs.create(tmp, True)
+    target = jvm.org.apache.hadoop.fs.Path(f"{path}/v={(versions[-1] + 1) if versions else 0:012d}")
+    stream = fs.create(target, False)
     stream.write(bytearray(text.encode("utf-8")))
     stream.close()
-    if fs.exists(jpath):
-        fs.delete(jpath, False)
-    fs.rename(tmp, jpath)
 
 
 def read_marker(spark: SparkSession, path: str) -> str | None:
-    fs, jpath = _fs(spark, path)
-    if not fs.exists(jpath):
+    """The latest value of the marker ``path``, or None if never written."""
+    versions = _marker_versions(spark, path)
+    if not versions:
         return None
-    stream = fs.open(jpath)
+    fs, _ = _fs(spark, path)
     jvm = spark.sparkContext._jvm
+    stream = fs.open(jvm.org.apache.hadoop.fs.Path(f"{path}/v={versions[-1]:012d}"))
     out = jvm.java.io.ByteArrayOutputStream()
     jvm.org.apache.hadoop.io.IOUtils.copyBytes(stream, out, 4096, True)
     return bytes(out.toByteArray()).decode("utf-8")

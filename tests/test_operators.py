@@ -155,3 +155,23 @@ def test_empty_struct_max_and_maxima(spark):
 
     empty = spark.createDataFrame([], "a string, n int")
     assert [tuple(r) for r in column_maxima(empty, ["a", "n"]).collect()] == [(None, None)]
+
+
+def test_row_hash_ignores_excluded_columns(spark):
+    from fitlake.functions.keys import row_hash
+
+    df = spark.createDataFrame([("a", "b", "f1"), ("a", "b", "f2"), ("a", None, "f1")], "x string, y string, arquivo string")
+    hashes = [r.h for r in df.select(row_hash(df, exclude=["arquivo"]).alias("h")).collect()]
+    assert hashes[0] == hashes[1] != hashes[2]
+
+
+def test_table_round_trip_replaces_schema(spark, scratch):
+    from fitlake.sources.tables import overwrite_table, read_table
+
+    first = spark.createDataFrame([(1, "a")], "k int, v string")
+    overwrite_table(first, "t_round_trip", f"{scratch}/t")
+    second = spark.createDataFrame([("x", 2.5, True)], "k string, w double, b boolean")
+    back = overwrite_table(second, "t_round_trip", f"{scratch}/t")
+    assert back.columns == ["k", "w", "b"] and back.count() == 1
+    assert read_table(spark, f"{scratch}/t").count() == 1
+    assert read_table(spark, "t_round_trip").columns == ["k", "w", "b"]
