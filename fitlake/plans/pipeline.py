@@ -14,13 +14,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitlake.functions.keys import surrogate_key
 from fitlake.operators.columns import stamp
 from fitlake.plans import inputs
 from fitlake.plans.layers import (
     DEFAULT_CANDIDATE,
     DEFAULT_LOAD_TIME,
     SILVER_VEHICLE_COLUMNS,
+    VEHICLE_KEY,
     gold,
+    latest_feed_rows,
     merge_vehicles,
     silver_alias,
     silver_products,
@@ -144,7 +147,10 @@ def vehicles_lote_replay(
 ) -> DataFrame:
     """Merge every sync run into silver vehicles one at a time, in order.
 
-    A progress file names the last merged run and is advanced only after
+    The feed is reduced once to the latest row per (run, vehicle key) and
+    staged partitioned by run, so each merge reads only its own run's
+    partition instead of re-scanning and re-exploding the whole feed.  A
+    progress record names the last merged run and is advanced only after
     that run's snapshot is committed, so a stop at any point followed by a
     rerun merges each run exactly once and ends in the same table.  A run
     number with no rows still advances the progress.
@@ -152,7 +158,13 @@ def vehicles_lote_replay(
     lake = lake or lake_root(spark, source_dir)
     feed = inputs.feed(spark, source_dir)
     table = vehicles_table(spark, f"{lake}/replay", "silver_vehicles_replay")
-    progress = f"{lake}/replay/_last_lote"
+    progress = f"{lake}/replay/_progress"
+    staged_path = f"{lake}/replay/staged"
+    per_run = latest_feed_rows(feed, ["lote"]).select(
+        "lote", *VEHICLE_KEY, F.col("__best.fabricante").alias("fabricante")
+    )
+    per_run.write.mode("overwrite").partitionBy("lote").parquet(staged_path)
+    staged = spark.read.parquet(staged_path)
     # Sync-run numbers are a short list (one per run), safe to collect.
     present = sorted(r[0] for r in feed.select("lote").distinct().collect() if r[0] is not None)
     done = read_marker(spark, progress)
@@ -160,7 +172,9 @@ def vehicles_lote_replay(
         start = int(done) + 1 if done else present[0]
         for lote in range(start, present[-1] + 1):
             if lote in present:
-                merge_into_vehicles(table, vehicle_batch(feed.where(F.col("lote") == lote), at))
+                rows = staged.where(F.col("lote") == lote).drop("lote")
+                batch = stamp(rows, at=at).withColumn("id", surrogate_key(VEHICLE_KEY)).select(*SILVER_VEHICLE_COLUMNS)
+                merge_into_vehicles(table, batch)
             write_marker(spark, progress, str(lote))
     current = table.current()
     if current is None:

@@ -1,9 +1,15 @@
 """Tables rewritten from their own content (merges, replays).
 
-Each commit writes a complete new snapshot folder, then replaces a small
-pointer file naming it, then repoints the catalog name.  A failure before
-the pointer moves leaves the previous snapshot current and intact; readers
-never see a half-written table.  One writer per table is assumed.
+Each commit writes a complete new snapshot folder, then records a new
+version of a small pointer naming it, then repoints the catalog name.  A
+failure before the pointer moves leaves the previous snapshot current and
+intact; readers never see a half-written table.  One writer per table is
+assumed.
+
+A job that commits many times (a replay, a stream) would otherwise leave
+one full copy per commit.  When a commit supersedes a snapshot that the
+same ``SnapshotTable`` object wrote earlier in this run, that superseded
+folder is removed; snapshots from other runs are never touched.
 """
 
 from __future__ import annotations
@@ -12,7 +18,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fitlake.sources.tables import read_marker, write_marker
+from fitlake.sources.tables import read_marker, remove_own_folder, write_marker
 
 
 class SnapshotTable:
@@ -21,6 +27,7 @@ class SnapshotTable:
         self.name = name
         self.root = root.rstrip("/")
         self.format = format
+        self._written: set[str] = set()
 
     @property
     def pointer(self) -> str:
@@ -39,9 +46,14 @@ class SnapshotTable:
 
     def commit(self, df: DataFrame) -> DataFrame:
         """Write ``df`` as the new snapshot and make it current."""
+        previous = self.current_path()
         path = f"{self.root}/snapshot={uuid.uuid4().hex}"
         df.write.mode("errorifexists").format(self.format).save(path)
         write_marker(self.spark, self.pointer, path)
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
         self.spark.catalog.createTable(self.name, path=path, source=self.format)
+        if previous in self._written:
+            remove_own_folder(self.spark, previous)
+            self._written.discard(previous)
+        self._written.add(path)
         return self.spark.read.format(self.format).load(path)

@@ -72,6 +72,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this process wrote earlier in the same run (callers
+    pass only paths they created, never input or configured paths)."""
+    fs, jpath = _fs(spark, path)
+    if fs.exists(jpath):
+        fs.delete(jpath, True)
+
+
 def _marker_versions(spark: SparkSession, path: str) -> list[int]:
     fs, jdir = _fs(spark, path)
     if not fs.exists(jdir):
