@@ -202,7 +202,7 @@ def top_vehicle(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def top_vehicle_as_written(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The original independent-maxima vehicle report."""
+    """Independent maxima of make, model and count over the per-vehicle counts."""
     return top_vehicle_as_written_of(inputs.gold_parts(spark, source_dir).tuples([], [MARCA, MODELO]))
 
 
@@ -212,7 +212,7 @@ def top_year(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def top_year_as_written(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The original latest-year-beside-top-count report."""
+    """The latest year beside the highest per-year count, taken independently."""
     return top_year_as_written_of(inputs.gold_parts(spark, source_dir).tuples([], [MARCA, ANO]))
 
 
