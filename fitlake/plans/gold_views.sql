@@ -48,7 +48,7 @@ silver_products_typed AS (
              THEN CAST(replace(regexp_replace(peso_bruto_raw, '^\s+|\s+$', '', 'g'), ',', '.') AS FLOAT) END AS peso_bruto_kg,
         CASE WHEN regexp_full_match(replace(regexp_replace(peso_liquido_raw, '^\s+|\s+$', '', 'g'), ',', '.'), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)')
              THEN CAST(replace(regexp_replace(peso_liquido_raw, '^\s+|\s+$', '', 'g'), ',', '.') AS FLOAT) END AS peso_liquido_kg,
-        posicao, material, lado, garantia_meses, diametro_mm, observacao, cor, voltagem, codigo_de_barras, aplicacao
+        aplicacao, codigo_de_barras, cor, diametro_mm, garantia_meses, lado, material, observacao, posicao, voltagem
     FROM silver_products
 ),
 vehicle_tokens AS (
