@@ -28,7 +28,9 @@ def build_session(
 
     AQE with skew-join splitting is on: the compatibility feed has one OEM
     code holding about a tenth of all rows, and the gold join relies on AQE
-    splitting that partition.  Timestamps are handled in UTC.
+    splitting that partition.  Timestamps are handled in UTC.  Streaming
+    state (one entry per vehicle key for the streaming upsert) lives in
+    RocksDB on local disk with changelog checkpoints, not on the JVM heap.
     """
     builder = SparkSession.builder.appName(app)
     if master:
@@ -40,6 +42,9 @@ def build_session(
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
