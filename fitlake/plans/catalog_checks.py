@@ -233,3 +233,27 @@ def orphan_aliases(spark: SparkSession, source_dir: str) -> DataFrame:
     """Alias lines that match no catalogue code."""
     return orphan_aliases_of(inputs.catalog(spark, source_dir), inputs.aliases(spark, source_dir))
 
+
+
+def catalog_code_collisions_of(catalog: DataFrame, alias: DataFrame) -> DataFrame:
+    """Catalogue codes that differ from another code only by case or edge
+    white space, with the alias lines each exact spelling reaches.
+
+    The normal form is computed once per distinct code (a small helper run
+    on executors); grouping by it finds the spellings that collide."""
+    from fitlake.functions.text import fold_col
+
+    codes = catalog.where(F.col("codigo").isNotNull()).select("codigo").distinct()
+    folded = codes.withColumn("forma", fold_col("codigo"))
+    spellings = folded.groupBy("forma").agg(F.count(F.lit(1)).alias("grafias"))
+    colliding = folded.join(spellings.where(F.col("grafias") >= 2), "forma")
+    lines = alias.where(F.col("alias").isNotNull()).groupBy("alias").agg(F.count(F.lit(1)).alias("linhas_alias"))
+    joined = colliding.join(lines, colliding["codigo"] == lines["alias"], "left")
+    return joined.select(
+        "codigo", "forma", "grafias", F.coalesce("linhas_alias", F.lit(0)).cast("bigint").alias("linhas_alias")
+    )
+
+
+def catalog_code_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Catalogue codes that collide after trimming and case folding."""
+    return catalog_code_collisions_of(inputs.catalog(spark, source_dir), inputs.aliases(spark, source_dir))

@@ -187,3 +187,15 @@ def test_current_history_versions_equal_silver(spark, odd_dir):
     silver = pipeline.vehicle_batch(inputs.feed(spark, odd_dir)).select(*current.columns)
     assert current.exceptAll(silver).count() == 0 and silver.exceptAll(current).count() == 0
     assert history.where("ate_lote < desde_lote").count() == 0
+
+
+def test_code_collisions_on_made_up_spellings(spark):
+    from fitlake.plans.catalog_checks import catalog_code_collisions_of
+
+    # Made-up catalogue codes: three spellings of one code, one clean code.
+    catalog = spark.createDataFrame(
+        [("ab-1",), (" AB-1",), ("Ab-1 ",), ("cd-2",), (None,)], "codigo string"
+    )
+    alias = spark.createDataFrame([("ab-1", "X"), ("ab-1", "Y"), (" AB-1", "X"), ("cd-2", "Z")], "alias string, codigo_fabricante string")
+    got = {r.codigo: (r.forma, r.grafias, r.linhas_alias) for r in catalog_code_collisions_of(catalog, alias).collect()}
+    assert got == {"ab-1": ("ab-1", 3, 2), " AB-1": ("ab-1", 3, 1), "Ab-1 ": ("ab-1", 3, 0)}
