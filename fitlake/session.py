@@ -9,9 +9,7 @@ laptop) do we create a private folder and set it ourselves.
 
 from __future__ import annotations
 
-import os
 import tempfile
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -81,12 +79,3 @@ def checkpoint_root(spark: SparkSession) -> str:
     elif not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
-
-
-def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the checkpoint root for one run of one job."""
-    root = checkpoint_root(spark)
-    path = f"{root}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
