@@ -41,3 +41,32 @@ def test_top_k_uses_take_ordered(spark, small_dir):
     plan = plan_of(reports.top_vehicles_k(spark, small_dir))
     assert "TakeOrderedAndProject" in plan
     assert "Window" in plan
+
+
+def test_hot_oem_code_is_split_by_adaptive_execution(spark, mid_dir):
+    """The universal part's vehicles land in one shuffle partition; with
+    broadcast off and thresholds scaled down to this data size, adaptive
+    execution splits that partition of the gold inner join."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "200",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+    }
+    previous = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        vehicles = vehicle_batch(inputs.feed(spark, mid_dir)).checkpoint()
+        products = silver_products(inputs.catalog(spark, mid_dir)).checkpoint()
+        table = gold(products, silver_alias(inputs.aliases(spark, mid_dir)), vehicles)
+        table.collect()
+        final = plan_of(table)
+        assert "SortMergeJoin(skew=true) [produto_codigo_original_fabricante" in final
+    finally:
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
