@@ -1,19 +1,20 @@
 """Skew-aware equi-joins.
 
 The compatibility feed concentrates about a tenth of its rows on one
-universal OEM code.  A plain left outer join hash-partitions both sides on
-the code, so every vehicle row of that code lands in one task; adaptive
-execution can split a skewed partition only on the side whose rows may be
-duplicated without changing the answer, which for a left outer join is the
-left side, not the right (vehicle) side that is skewed here.
+universal OEM code, and any key may hold a much larger share.  A plain left
+outer join hash-partitions both sides on the key, so every row of a hot key
+lands in one task; adaptive execution can split a skewed partition only on
+the side whose rows may be duplicated without changing the answer, which
+for a left outer join is the left side, not the right side.
 
 ``attach_matches`` therefore writes the left outer join as
 
-* an inner join (AQE may split the skewed partition on either side), plus
-* the left rows with no partner: NULL-key rows, which never match, pass
-  straight through without a shuffle on a NULL key, and the rest are found
-  with an anti join against the distinct right keys (one row per key, so no
-  skew), then padded with NULL right columns.
+* an inner join, where adaptive execution may split a hot partition on
+  either side, plus
+* the left rows with no partner, found with a left anti join against the
+  distinct right keys (one row per key, so the right side cannot be hot;
+  NULL keys never match and are kept, and a hot left partition of an anti
+  join can be split), padded with NULL right columns.
 
 The union has exactly the rows of the left outer join.
 """
@@ -34,12 +35,10 @@ def resolve_alias(
 ) -> DataFrame:
     """Left join ``df.code_col == lookup.alias_col`` adding only
     ``lookup.canonical_col`` as ``out``.  Keys compare exactly; a NULL code
-    or no alias gives NULL; an alias listed twice repeats the row."""
-    right = lookup.select(
-        F.col(alias_col).alias("__alias"), F.col(canonical_col).alias(out)
-    )
-    joined = df.join(right, df[code_col] == right["__alias"], "left")
-    return joined.drop("__alias")
+    or no alias gives NULL; an alias listed twice repeats the row.  Skew on
+    either side can be split (see ``attach_matches``)."""
+    right = lookup.select(F.col(alias_col).alias("__alias"), F.col(canonical_col).alias(out))
+    return attach_matches(df, right, code_col, "__alias")
 
 
 def attach_matches(
@@ -56,10 +55,6 @@ def attach_matches(
     matched = left.join(renamed, left[left_key] == renamed["__rk"], "inner").drop("__rk")
 
     keys = right.select(F.col(right_key).alias("__rk")).where(F.col("__rk").isNotNull()).distinct()
-    no_key = left.where(F.col(left_key).isNull())
-    no_partner = left.where(F.col(left_key).isNotNull()).join(
-        keys, left[left_key] == keys["__rk"], "left_anti"
-    )
+    unmatched = left.join(keys, left[left_key] == keys["__rk"], "left_anti")
     padding = [F.lit(None).cast(right.schema[c].dataType).alias(c) for c in right_cols]
-    unmatched = no_key.unionByName(no_partner).select(*left.columns, *padding)
-    return matched.select(*left.columns, *right_cols).unionByName(unmatched)
+    return matched.select(*left.columns, *right_cols).unionByName(unmatched.select(*left.columns, *padding))

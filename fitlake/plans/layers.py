@@ -182,9 +182,19 @@ def gold(
     """The denormalised product-by-vehicle table.
 
     Rows per product = sum over its alias lines of max(1, matching
-    vehicles), or 1 without an alias.  The vehicle join is skew-safe (see
+    vehicles), or 1 without an alias.  Both joins are skew-safe (see
     ``attach_matches``)."""
-    with_codes = products_with_codes(products, alias)
+    return gold_from_codes(products_with_codes(products, alias), vehicles, candidate_name, at)
+
+
+def gold_from_codes(
+    with_codes: DataFrame,
+    vehicles: DataFrame,
+    candidate_name: str = DEFAULT_CANDIDATE,
+    at: datetime | None = DEFAULT_LOAD_TIME,
+) -> DataFrame:
+    """Gold from products already paired with their OEM codes (see
+    ``products_with_codes``) and silver vehicles."""
     prefixed = prefix_columns(vehicles, "veiculo")
     joined = attach_matches(with_codes, prefixed, GOLD_CODE, "veiculo_codigo_fabricante")
     return stamp(tag(joined, candidate_name=candidate_name), at=at)

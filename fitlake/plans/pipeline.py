@@ -23,7 +23,9 @@ from fitlake.plans.layers import (
     SILVER_VEHICLE_COLUMNS,
     VEHICLE_KEY,
     gold,
+    gold_from_codes,
     latest_feed_rows,
+    products_with_codes,
     merge_vehicles,
     silver_alias,
     silver_products,
@@ -231,9 +233,14 @@ def gold_persisted(
     candidate_name: str = DEFAULT_CANDIDATE,
 ) -> DataFrame:
     """Gold over the persisted silver tables (lazy; the silver tables are
-    written by this call)."""
+    written by this call).
+
+    The products paired with their OEM codes are stored too: the vehicle
+    join reads that side once per branch (matched, no code, no vehicle),
+    and a stored table keeps the alias join from running three times."""
     products, alias, vehicles = persisted_silver(spark, source_dir, lake, at)
-    return gold(products, alias, vehicles, candidate_name, at)
+    with_codes = overwrite_table(products_with_codes(products, alias), None, f"{lake}/gold/products_with_codes")
+    return gold_from_codes(with_codes, vehicles, candidate_name, at)
 
 
 def gold_compatibility_build(
