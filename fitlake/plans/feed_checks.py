@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fitlake.functions.keys import plain_concatenation, surrogate_key
+from fitlake.functions.keys import plain_concatenation
 from fitlake.functions.numbers import strip_edges
 from fitlake.functions.text import normal_spacing_col
 from fitlake.plans import inputs
@@ -101,15 +101,22 @@ def feed_lote_diff_of(feed: DataFrame) -> DataFrame:
 
     Each run's keys are reduced to one value (manufacturer of the latest
     row) and shifted by one run; a full outer join on (run, key) then
-    compares run k with run k-1.  Keys compare NULL-safely through the
-    collision-free key hash."""
-    per_run = latest_feed_rows(feed, ["lote"])
-    keyed = per_run.select("lote", surrogate_key(VEHICLE_KEY).alias("__id"), F.col("__best.fabricante").alias("fabricante"))
-    cur = keyed.select("lote", "__id", F.col("fabricante").alias("__now"), F.lit(True).alias("__in_now"))
-    prev = keyed.select((F.col("lote") + 1).alias("lote"), "__id", F.col("fabricante").alias("__before"), F.lit(True).alias("__in_before"))
+    compares run k with run k-1.  Keys compare NULL-safely on their own
+    columns, so no per-row key hash is computed."""
+    per_run = latest_feed_rows(feed, ["lote"]).select("lote", *VEHICLE_KEY, F.col("__best.fabricante").alias("fabricante"))
+    cur = per_run.select(
+        "lote", *VEHICLE_KEY, F.col("fabricante").alias("__now"), F.lit(True).alias("__in_now")
+    )
+    prev = per_run.select(
+        (F.col("lote") + 1).alias("__lote"), *[F.col(k).alias(f"__{k}") for k in VEHICLE_KEY],
+        F.col("fabricante").alias("__before"), F.lit(True).alias("__in_before"),
+    )
+    same_key = cur["lote"] == prev["__lote"]
+    for k in VEHICLE_KEY:
+        same_key = same_key & cur[k].eqNullSafe(prev[f"__{k}"])
     lotes = feed.select("lote").distinct()
     bounds = lotes.agg(F.min("lote").alias("lo"), F.max("lote").alias("hi"))
-    both = cur.join(prev, ["lote", "__id"], "full_outer")
+    both = cur.join(prev, same_key, "full_outer").withColumn("lote", F.coalesce("lote", "__lote"))
     counted = both.groupBy("lote").agg(
         F.count(F.when(F.col("__in_now") & F.col("__in_before").isNull(), 1)).alias("adicionadas"),
         F.count(F.when(F.col("__in_before") & F.col("__in_now").isNull(), 1)).alias("removidas"),
