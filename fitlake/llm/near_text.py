@@ -23,7 +23,7 @@ from collections.abc import Iterable
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitlake.llm.common import WordHashes, mixed, small_side, stored, texts_of, words_of
@@ -33,13 +33,14 @@ SHINGLE_WORDS = 5
 BANDS, BAND_BINS = 20, 6
 BINS = BANDS * BAND_BINS
 EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
-#: Differing bins, of 120 two-bit values, up to which a pair can be similar.
-#: A pair at 0.8 differs in 18 on average with a deviation of 4.
-SKETCH_DIFFERENCE = 36
-#: Sets smaller than this vary too much for the sketch to exclude a pair.
-SKETCH_FROM = 200
-
-_EDGES = (np.arange(BINS, dtype=np.uint64) << np.uint64(32)) // np.uint64(BINS)
+#: A sketch keeps three bits of the smallest shingle of each of 512 bins, and
+#: whether the bin has one, as planes of 8 numbers of 64 bits.
+SKETCH_BINS, PLANES = 512, 4
+#: Percentage points that a sketch may show below the true similarity.  Its
+#: standard deviation is 1.6 in long texts; short ones fit in the bins.
+NEAR_CENTRE, BETWEEN_GROUPS = 10, 5
+
+_EDGES, _SKETCH_EDGES = ((np.arange(n, dtype=np.uint64) << np.uint64(32)) // np.uint64(n) for n in (BINS, SKETCH_BINS))
 _DONORS = np.random.RandomState(20240607).randint(0, BINS, size=(2048, BINS))
 _BAND_FACTORS = mixed(np.arange(1, BAND_BINS + 1, dtype=np.uint64)) | np.uint64(1)
 _BAND_SALT = mixed(np.arange(101, 101 + BANDS, dtype=np.uint64))
@@ -59,16 +60,17 @@ def shingles(words: np.ndarray, size: int = SHINGLE_WORDS) -> np.ndarray:
     return np.unique(mixed(value))
 
 
+def _smallest(sets: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The smallest value in each bin, and which bins have one.  A bin is a
+    range of hash values, so it is the first value at or after its start."""
+    at = np.searchsorted(sets >> np.uint64(32), edges)
+    full = at < np.append(at[1:], len(sets))
+    return np.where(full, sets[np.minimum(at, len(sets) - 1)], EMPTY), full
+
+
 def signature(sets: np.ndarray) -> np.ndarray:
-    """The smallest shingle of each bin, empty bins filled from full ones.
-
-    A bin is a range of hash values, so in a sorted set its smallest value
-    is the first one at or after the bin's start."""
-    high = sets >> np.uint64(32)
-    at = np.searchsorted(high, _EDGES)
-    end = np.append(at[1:], len(sets))
-    full = at < end
-    values = np.where(full, sets[np.minimum(at, len(sets) - 1)], EMPTY)
+    """The smallest shingle of each bin, empty bins filled from full ones."""
+    values, full = _smallest(sets, _EDGES)
     empty = ~full
     for donors in _DONORS:
         if not empty.any():
@@ -80,11 +82,11 @@ def signature(sets: np.ndarray) -> np.ndarray:
     return values
 
 
-def sketch_of(values: np.ndarray) -> list[int]:
-    """Two bits of each bin's value as four 64-bit numbers."""
-    bits = mixed(values)
-    planes = [np.packbits(np.append((bits >> np.uint64(k)) & np.uint64(1), np.zeros(128 - BINS)).astype(np.uint8)) for k in (7, 23)]
-    return [int(x) for plane in planes for x in plane.view(np.int64)]
+def sketch_of(sets: np.ndarray) -> np.ndarray:
+    """The planes of a set's sketch, one after another."""
+    values, full = _smallest(sets, _SKETCH_EDGES)
+    bits = [full, *(full & ((values >> np.uint64(k)) & np.uint64(1)).astype(bool) for k in range(PLANES - 1))]
+    return np.packbits(np.concatenate(bits)).view(np.int64)
 
 
 def _signed(values: np.ndarray) -> np.ndarray:
@@ -94,7 +96,7 @@ def _signed(values: np.ndarray) -> np.ndarray:
 _SIGNED = pa.schema(
     [
         ("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("same", pa.binary()), ("bands", pa.list_(pa.int64())),
-        *((f"s{k}", pa.int64()) for k in range(4)),
+        ("sketch", pa.list_(pa.int64())),
     ]
 )
 
@@ -106,11 +108,11 @@ def _sign(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
         for doc_id, text in zip(batch.column("doc_id").to_pylist(), texts_of(batch.column("text")), strict=True):
             own = shingles(hashes.of(words_of(text)))
             if not len(own):
-                rows.append((doc_id, 0, None, None, 0, 0, 0, 0))
+                rows.append((doc_id, 0, None, None, None))
                 continue
             values = signature(own)
             bands = mixed((values.reshape(BANDS, BAND_BINS) * _BAND_FACTORS).sum(axis=1, dtype=np.uint64) + _BAND_SALT)
-            rows.append((doc_id, len(own), xxhash.xxh128_digest(own.tobytes()), _signed(bands), *sketch_of(values)))
+            rows.append((doc_id, len(own), xxhash.xxh128_digest(own.tobytes()), _signed(bands), sketch_of(own)))
         if rows:
             yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), _SIGNED, strict=True)], schema=_SIGNED)
 
@@ -127,19 +129,24 @@ def _full_sets(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
 
 def _possible(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose sizes and sketches allow the similarity."""
-    facts = ["n_shingles", *(f"s{k}" for k in range(4))]
     for side in "ab":
-        own = docs.select(F.col("doc_id").alias(side), *(F.col(c).alias(f"{side}_{c}") for c in facts))
+        own = docs.select(F.col("doc_id").alias(side), *(F.col(c).alias(f"{side}_{c}") for c in ("n_shingles", "sketch")))
         pairs = pairs.join(own, side)
-    return pairs.where(_alike(percent)).select("a", "b")
+    return pairs.where(_alike(percent, NEAR_CENTRE)).select("a", "b")
 
 
-def _alike(percent: int, a: str = "a_", b: str = "b_"):
-    """Whether two set sizes and sketches allow ``percent`` of similarity."""
+def _alike(percent: int, slack: int) -> Column:
+    """Whether the sizes of two sets allow ``percent`` of similarity, and
+    their sketches no more than ``slack`` less."""
+    width = SKETCH_BINS // 64
+    differ = (
+        " | ".join(f"(a_sketch[{p * width + k}] ^ b_sketch[{p * width + k}])" for p in range(PLANES)) for k in range(width)
+    )
+    different = " + ".join(f"bit_count({x})" for x in differ)
+    either = " + ".join(f"bit_count(a_sketch[{k}] | b_sketch[{k}])" for k in range(width))
     return F.expr(
-        f"100 * least({a}n_shingles, {b}n_shingles) >= {percent} * greatest({a}n_shingles, {b}n_shingles)"
-        f" and (least({a}n_shingles, {b}n_shingles) < {SKETCH_FROM}"
-        f" or bit_count(({a}s0 ^ {b}s0) | ({a}s2 ^ {b}s2)) + bit_count(({a}s1 ^ {b}s1) | ({a}s3 ^ {b}s3)) <= {SKETCH_DIFFERENCE})"
+        f"100 * least(a_n_shingles, b_n_shingles) >= {percent} * greatest(a_n_shingles, b_n_shingles)"
+        f" and 100 * ({different}) <= {100 - percent + slack} * ({either})"
     )
 
 
@@ -168,7 +175,7 @@ def near_text_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     doc_id are linked with nothing, have no component and are kept."""
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     signed = stored(
-        texts.mapInArrow(_sign, "doc_id long, n_shingles long, same binary, bands array<long>, s0 long, s1 long, s2 long, s3 long")
+        texts.mapInArrow(_sign, "doc_id long, n_shingles long, same binary, bands array<long>, sketch array<long>")
     )
     copies = stored(
         signed.where("same is not null and doc_id is not null").groupBy("same")
@@ -176,7 +183,7 @@ def near_text_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     )
     docs_once = signed.join(copies, "same", "left").select(
         "doc_id", "n_shingles", F.coalesce(F.when(F.col("doc_id").isNotNull(), F.col("first_id")), "doc_id").alias("text_id"),
-        "bands", *(f"s{k}" for k in range(4)),
+        "bands", "sketch",
     )
     docs_once = stored(docs_once)
     single = docs_once.where("doc_id = text_id and n_shingles > 0").drop("text_id")
@@ -204,7 +211,7 @@ def near_text_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     )
     left, right = (rest.select("bucket", *(F.col(c).alias(f"{s}_{c}") for c in rest.columns if c != "bucket")) for s in "ab")
     across = (
-        left.join(right, (left["bucket"] == right["bucket"]) & (F.col("a_component") < F.col("b_component")) & _alike(percent))
+        left.join(right, (left["bucket"] == right["bucket"]) & (F.col("a_component") < F.col("b_component")) & _alike(percent, BETWEEN_GROUPS))
         .select(F.col("a_node").alias("a"), F.col("b_node").alias("b")).distinct().join(stars, ["a", "b"], "left_anti")
         .join(stars.select(F.col("b").alias("a"), F.col("a").alias("b")), ["a", "b"], "left_anti")
     )
