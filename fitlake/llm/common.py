@@ -16,6 +16,8 @@ from fitlake.session import checkpoint_root
 
 #: Rows up to which a narrow table (keys and a few numbers) is broadcast.
 BROADCAST_ROWS = 1_000_000
+#: Bytes of a batch that goes to a Python worker.
+BATCH_BYTES = 4 << 20
 
 
 def stored(df: DataFrame) -> DataFrame:
@@ -25,6 +27,14 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def in_small_batches(df: DataFrame) -> DataFrame:
+    """``df``, after limiting what its session sends to Python at once to a
+    few megabytes.  A limit by rows alone does not bound memory where texts
+    are long."""
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    return df
+
+
 def new_folder(spark: SparkSession, name: str) -> str:
     """A folder name on shared storage that no other run uses."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
@@ -50,7 +60,7 @@ class WordHashes(dict):
     """64-bit hashes of words, remembered for short words up to a fixed
     number of entries so that memory stays bounded."""
 
-    def __init__(self, entries: int = 500_000):
+    def __init__(self, entries: int = 250_000):
         super().__init__()
         self.entries = entries
 

@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitlake.llm.common import WordHashes, mixed, small_side, stored, texts_of, words_of
+from fitlake.llm.common import WordHashes, in_small_batches, mixed, small_side, stored, texts_of, words_of
 from fitlake.operators.graph import connected_components
 
 SHINGLE_WORDS = 5
@@ -173,7 +173,7 @@ def near_text_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     NULL, empty and blank texts have no shingles and are linked with
     nothing.  Repeated rows each get the same result.  Rows without a
     doc_id are linked with nothing, have no component and are kept."""
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    texts = in_small_batches(docs).select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     signed = stored(
         texts.mapInArrow(_sign, "doc_id long, n_shingles long, same binary, bands array<long>, sketch array<long>")
     )

@@ -25,6 +25,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from fitlake.llm.common import in_small_batches
+
 KINDS = ("email", "ip", "card", "phone", "iban", "account", "login")
 BASE_KINDS = KINDS[:4]
 CUES = ("account", "iban", "passport", "ssn", "tax id", "konto", "cuenta", "compte")
@@ -138,7 +140,7 @@ def find_personal_data(docs: DataFrame, text: str = "text", into: str = "spans")
     """``docs`` with the array ``into`` of the personal data in each whole
     text: kind, start and end.  A column of that name is replaced; NULL and
     empty texts get an empty array."""
-    return docs.withColumn(into, personal_spans(F.col(text)))
+    return in_small_batches(docs).withColumn(into, personal_spans(F.col(text)))
 
 
 def redact_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -149,7 +151,7 @@ def redact_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     def clean(texts: pa.Array) -> pa.Array:
         return pa.array([None if (t := x.as_py()) is None else redacted(t) for x in texts], pa.string())
 
-    return docs.withColumn(text, clean(F.col(text)))
+    return in_small_batches(docs).withColumn(text, clean(F.col(text)))
 
 
 def span_digest(spans: str, kinds: tuple[str, ...] = KINDS) -> Column:

@@ -21,6 +21,7 @@ from sentencepiece import SentencePieceProcessor
 from sentencepiece import sentencepiece_model_pb2 as model_pb2
 from tokenizers import Regex, Tokenizer, decoders, models, normalizers
 
+from fitlake.llm.common import in_small_batches
 from fitlake.llm.words_cache import RememberedWords
 
 MARK = "▁"
@@ -123,7 +124,7 @@ def encode_pieces(docs: DataFrame, model_file: str, text: str = "text", into: st
             out += [np.frombuffer(ids, "<i4") for ids in codec.encode(some)]
         return pa.array(out, pa.list_(pa.int32()))
 
-    return docs.withColumn(into, encode(F.col(text)))
+    return in_small_batches(docs).withColumn(into, encode(F.col(text)))
 
 
 def decode_pieces(rows: DataFrame, model_file: str, ids: str = "piece_ids", into: str = "text") -> DataFrame:
@@ -141,4 +142,4 @@ def decode_pieces(rows: DataFrame, model_file: str, ids: str = "piece_ids", into
             out += [None if x is None else t for x, t in zip(some, texts, strict=True)]
         return pa.array(out, pa.string())
 
-    return rows.withColumn(into, decode(F.col(ids)))
+    return in_small_batches(rows).withColumn(into, decode(F.col(ids)))

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from fitlake.llm.common import small_side, stored, texts_of
+from fitlake.llm.common import in_small_batches, small_side, stored, texts_of
 
 _UPPER, _LOWER, _DIGIT = (np.frombuffer(x, np.uint8) for x in (b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz", b"0123456789"))
 _SYMBOL, _STOP, _SHOUT = (np.frombuffer(x, np.uint8) for x in (b"#*$%&|<>~^=_{}[]\\", b".,;:'\"()-", b"!?"))
@@ -116,7 +116,7 @@ def fit_quality(
     share = max_labels / max(known.count(), max_labels)
     known = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
     rows = stored(
-        docs.select("doc_id", "text").join(small_side(known, 2 * max_labels), "doc_id")
+        in_small_batches(docs).select("doc_id", "text").join(small_side(known, 2 * max_labels), "doc_id")
         .select(_statistics_of(F.col("text")).alias("x"), "label", (F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(4)) == 0).alias("apart"))
     )
     moments = rows.agg(
@@ -176,4 +176,4 @@ def score_quality(docs: DataFrame, model: QualityModel, text: str = "text", into
         ]
         return pa.array(np.concatenate(out) if out else np.zeros(0))
 
-    return docs.withColumn(into, score(F.col(text)))
+    return in_small_batches(docs).withColumn(into, score(F.col(text)))

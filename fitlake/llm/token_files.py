@@ -26,7 +26,7 @@ from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import LongType
 from tokenizers import Tokenizer
 
-from fitlake.llm.common import in_key_order, key_splits, stored
+from fitlake.llm.common import in_key_order, in_small_batches, key_splits, stored
 from fitlake.llm.files import OpenFile, manifest, read_files, write_files
 from fitlake.llm.words_cache import RememberedWords, packed
 
@@ -87,7 +87,7 @@ def write_token_files(
     with open(tokenizer_file, encoding="utf-8") as f:
         tokenizer = f.read()
     end = packed([end_id])
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    rows = in_small_batches(docs).select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     count = rows.count()
 
     @arrow_udf("binary")

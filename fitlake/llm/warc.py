@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitlake.llm.common import in_key_order, key_splits, small_side, stored
+from fitlake.llm.common import in_key_order, in_small_batches, key_splits, small_side, stored
 from fitlake.llm.files import OpenFile, manifest, read_files, write_files
 
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -79,7 +79,7 @@ def write_archives(
     out.  Repeated rows of the page that holds a payload are responses too.
     Rows without a page_id come first and refer to the page that has one."""
     html = F.coalesce("html", F.lit(""))
-    facts = pages.select("page_id", "url", "html", F.sha1(html.cast("binary")).alias("sha1"), F.octet_length(html).cast("long").alias("payload_bytes"))
+    facts = in_small_batches(pages).select("page_id", "url", "html", F.sha1(html.cast("binary")).alias("sha1"), F.octet_length(html).cast("long").alias("payload_bytes"))
     latest = stored(
         facts.where(F.col("payload_bytes") >= min_revisit_bytes).groupBy("sha1")
         .agg(F.max("page_id").alias("latest"), F.count("*").alias("n")).where("n > 1").drop("n")

@@ -14,6 +14,10 @@ from collections.abc import Callable, Iterable
 
 import numpy as np
 
+#: Words given to the tokenizer at once; its results take much more memory
+#: than the ids that are kept.
+BATCH = 2048
+
 Encode = Callable[[list[str]], list[list[int]]]
 
 
@@ -29,7 +33,7 @@ class RememberedWords:
     every word but the first.  At most about ``entries`` words are
     remembered, none longer than 64 characters."""
 
-    def __init__(self, encode: Encode, whole: re.Pattern[str], joint: str, entries: int = 500_000):
+    def __init__(self, encode: Encode, whole: re.Pattern[str], joint: str, entries: int = 250_000):
         self.encode, self.whole, self.joint, self.entries = encode, whole, joint, entries
         self.first: dict[str, bytes] = {}
         self.later: dict[str, bytes] = {}
@@ -58,6 +62,8 @@ class RememberedWords:
     def _learn(self, known: dict[str, bytes], words: set[str], joint: str) -> list[str]:
         """Adds ``words``; returns those too long to be kept."""
         ordered = sorted(words)
-        for word, ids in zip(ordered, self.encode([joint + w for w in ordered]) if ordered else (), strict=True):
-            known[word] = packed(ids)
+        for at in range(0, len(ordered), BATCH):
+            some = ordered[at : at + BATCH]
+            for word, ids in zip(some, self.encode([joint + w for w in some]), strict=True):
+                known[word] = packed(ids)
         return [w for w in ordered if len(w) > 64]
