@@ -26,10 +26,11 @@ from fitlake.llm.words_cache import RememberedWords
 
 MARK = "▁"
 NORMAL, UNKNOWN, BYTE = 1, 2, 6
-#: Runs of spaces belong together, so only single spaces separate words.
-_WHOLE = re.compile(rf"^$|^ |  |{MARK} ")
+#: Runs of spaces belong together, so only single spaces between words
+#: separate them.
+_WHOLE = re.compile(rf"^$|^ |  | $|{MARK} ")
 _SAMPLES = (
-    "", " ", "a", " two  spaces ", "Hello, world!\nNew line\tand tab", "ÀÉÎ ñandú straße", "数据 处理 😀 👩‍👩‍👧",
+    "", " ", "a", "a b ", " two  spaces ", "Hello, world!\nNew line\tand tab", "ÀÉÎ ñandú straße", "数据 处理 😀 👩‍👩‍👧",
     "1234567890 3.14 +49", "x" * 200, f"mark{MARK} inside {MARK}", "<s> </s> <0x0A>", "é     end",
 )
 
