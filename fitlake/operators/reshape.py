@@ -8,11 +8,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Upper bound on distinct attribute names turned into columns (Spark's own
-# pivot discovery limit).  Attribute names are schema, not data: they do
-# not grow with the catalogue.
-MAX_PIVOT_COLUMNS = 10_000
-
 
 def split_tokens(column: str | Column, sep: str = "|") -> Column:
     """Split text at every literal ``sep``; empty tokens are kept,
@@ -32,21 +27,9 @@ def explode_delimited(
 
 
 def attribute_names(df: DataFrame, name_col: str) -> list[str]:
-    """The distinct non-NULL attribute names, sorted.  Bounded by
-    ``MAX_PIVOT_COLUMNS``; exceeding it is an error rather than a silent
-    truncation."""
-    rows = (
-        df.where(F.col(name_col).isNotNull())
-        .select(name_col)
-        .distinct()
-        .limit(MAX_PIVOT_COLUMNS + 1)
-        .collect()
-    )
-    if len(rows) > MAX_PIVOT_COLUMNS:
-        raise ValueError(
-            f"{name_col} has more than {MAX_PIVOT_COLUMNS} distinct values; "
-            "pass the attribute names explicitly"
-        )
+    """The distinct non-NULL attribute names, sorted.  Names are schema, not
+    data: each becomes a column, and they do not grow with the catalogue."""
+    rows = df.where(F.col(name_col).isNotNull()).select(name_col).distinct().collect()
     return sorted(r[0] for r in rows)
 
 

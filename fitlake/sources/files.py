@@ -19,7 +19,7 @@ from __future__ import annotations
 import io
 import re
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from xml.etree import ElementTree
 
 import pandas as pd
@@ -102,6 +102,14 @@ def workbook_rows(content: bytes) -> list[list[str | None]]:
     return rows
 
 
+def _filled(header: Sequence[str | None]) -> list[str]:
+    """Header cells as text, without the empty ones at the right end."""
+    cells = [c or "" for c in header]
+    while cells and not cells[-1]:
+        cells.pop()
+    return cells
+
+
 def _decode_batches(header: list[str]):
     width = len(header)
 
@@ -112,8 +120,10 @@ def _decode_batches(header: list[str]):
                     rows = workbook_rows(bytes(content))
                 except Exception as exc:
                     raise ValueError(f"cannot read workbook {path}: {exc}") from exc
-                if not rows or [c or "" for c in rows[0][:width]] != header:
-                    raise ValueError(f"workbook {path} does not start with the header {header}")
+                if not rows or _filled(rows[0]) != _filled(header):
+                    raise ValueError(f"workbook {path} does not have the header {header}")
+                if any(c for r in rows[1:] for c in r[width:]):
+                    raise ValueError(f"workbook {path} has cells to the right of its header {header}")
                 data = [(r + [None] * width)[:width] for r in rows[1:]]
                 frame = pd.DataFrame(data, columns=[f"c{i}" for i in range(width)], dtype=object)
                 frame.insert(0, "arquivo", path)

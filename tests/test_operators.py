@@ -11,9 +11,11 @@ from fitlake.functions.numbers import parse_decimal, round_half_away
 from fitlake.functions.text import slugify
 from fitlake.operators.aggregates import latest_per_key, top_k_with_ties
 from fitlake.operators.columns import slug_columns
+from fitlake.operators.graph import connected_components
 from fitlake.operators.joins import attach_matches
 from fitlake.operators.merge import DuplicateKeyError, upsert
 from fitlake.operators.reshape import explode_delimited, pivot_attributes
+from fitlake.streaming.feed_streams import file_stream
 
 
 def test_slug_with_hyphen_separator(spark):
@@ -175,3 +177,17 @@ def test_table_round_trip_replaces_schema(spark, scratch):
     assert back.columns == ["k", "w", "b"] and back.count() == 1
     assert read_table(spark, f"{scratch}/t").count() == 1
     assert read_table(spark, "t_round_trip").columns == ["k", "w", "b"]
+
+
+def test_stream_reads_a_table_stored_as_a_folder(spark, tmp_path):
+    spark.range(20).repartition(3).write.parquet(str(tmp_path / "feed.parquet"))
+    stream = file_stream(spark, str(tmp_path), "feed.parquet")
+    query = stream.writeStream.format("memory").queryName("folder_feed").trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert spark.table("folder_feed").count() == 20
+
+
+def test_components_of_chains_and_stars(spark):
+    edges = [(k + 1, k) for k in range(30)] + [(100, k) for k in range(101, 120)] + [(7, 7), (None, 3)]
+    got = connected_components(spark.createDataFrame(edges, "a long, b long"), "a", "b").collect()
+    assert {r.node: r.component for r in got} == {k: 0 for k in range(31)} | {k: 100 for k in range(100, 120)}
