@@ -60,7 +60,7 @@ class WordHashes(dict):
     """64-bit hashes of words, remembered for short words up to a fixed
     number of entries so that memory stays bounded."""
 
-    def __init__(self, entries: int = 250_000):
+    def __init__(self, entries: int = 60_000):
         super().__init__()
         self.entries = entries
 

@@ -9,6 +9,7 @@ is built; a model that they read differently raises an error.
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterable
 
@@ -84,7 +85,7 @@ class PieceCodec:
         plain = rules.normalizer_spec.add_dummy_prefix and not (
             crossing or rules.normalizer_spec.precompiled_charsmap or rules.normalizer_spec.remove_extra_whitespaces
         )
-        self.encode = RememberedWords(self._ids, _WHOLE if plain else re.compile(""), "")
+        self.encode = RememberedWords(self._ids, _WHOLE if plain else re.compile(""), "", entries=60_000)
         theirs = SentencePieceProcessor(model_proto=model).encode(list(_SAMPLES))
         for text, ours, ids in zip(_SAMPLES, self.encode(list(_SAMPLES)), theirs, strict=True):
             if np.frombuffer(ours, "<u4").tolist() != ids:
@@ -101,7 +102,11 @@ _CODECS: dict[bytes, PieceCodec] = {}
 
 
 def codec_of(model: bytes) -> PieceCodec:
-    """The codec of ``model``, built once in each Python process."""
+    """The codec of ``model``, built once in each Python process.
+
+    Spark already runs a task on every core, so two threads for each are
+    enough unless the environment says otherwise; each thread costs memory."""
+    os.environ.setdefault("RAYON_NUM_THREADS", "2")
     if model not in _CODECS:
         _CODECS.clear()
         _CODECS[model] = PieceCodec(model)
