@@ -27,7 +27,7 @@ class DuplicateKeyError(ValueError):
 
 
 def _key_set(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return df.select(*[F.col(k).alias(f"__k_{k}") for k in keys]).distinct()
+    return df.select(*[F.col(k).alias(f"__k_{k}") for k in keys])
 
 
 def _null_safe_on(left: DataFrame, key_set: DataFrame, keys: Sequence[str]) -> Column:
@@ -51,7 +51,10 @@ def dedupe_source(
 ) -> DataFrame:
     """One source row per key: the greatest ``order_by``, then the greatest
     remaining columns.  ``on_duplicate='error'`` raises instead (this runs a
-    job to look for duplicates)."""
+    job to look for duplicates); ``'absent'`` states that the source has one
+    row per key already and saves the grouping."""
+    if on_duplicate == "absent":
+        return source
     if on_duplicate == "error":
         dup = duplicate_keys(source, keys).limit(1).collect()
         if dup:

@@ -49,6 +49,12 @@ MEASURE_COLUMNS = [
     "peso_liquido_kg",
 ]
 
+# Slugs of the text attributes every silver products table has.
+TEXT_COLUMNS = [
+    "posicao", "material", "lado", "garantia_meses", "diametro_mm",
+    "observacao", "cor", "voltagem", "codigo_de_barras", "aplicacao",
+]
+
 # The vehicle fitment key, in hashing order.
 VEHICLE_KEY = ["ano", "complemento", "codigo_fabricante", "marca", "modelo"]
 
@@ -67,13 +73,15 @@ GOLD_ALIAS = "produto_codigo_alias"
 
 
 def attribute_columns(names: Sequence[str]) -> dict[str, str]:
-    """Map attribute names to output column names: measurements first in
-    their fixed order, then the other slugs in code-point order.  Raises on
-    two names with one slug, or an empty slug."""
+    """Map attribute names to output column names: measurements and the
+    usual text attributes first in their fixed order, then the other slugs
+    in code-point order.  Raises on two names with one slug, or an empty
+    slug."""
     slugs = slug_names(list(names))
     by_slug = dict(zip(slugs, names))
-    order = [s for s in MEASURE_COLUMNS if s in by_slug]
-    order += sorted(s for s in by_slug if s not in MEASURE_COLUMNS)
+    usual = MEASURE_COLUMNS + TEXT_COLUMNS
+    order = [s for s in usual if s in by_slug]
+    order += sorted(s for s in by_slug if s not in usual)
     return {by_slug[s]: s for s in order}
 
 
@@ -86,12 +94,17 @@ def silver_products(
 
     ``names`` fixes the attribute names (and skips the discovery job);
     by default every distinct non-NULL ``nome_atributo`` becomes a column.
+    The measurements and usual text attributes are always columns, NULL
+    when no line names them, so that later jobs can rely on them.
     A cell holds the smallest non-NULL value in code-point order; the six
     measurements are parsed with the decimal-comma rule.
     """
     columns = attribute_columns(names if names is not None else attribute_names(bronze, "nome_atributo"))
     wide = pivot_attributes(bronze, PRODUCT_KEYS, "nome_atributo", "valor_atributo", columns)
-    typed = wide.withColumns({c: parse_decimal(c) for c in MEASURE_COLUMNS if c in wide.columns})
+    usual = MEASURE_COLUMNS + TEXT_COLUMNS
+    wide = wide.withColumns({c: F.lit(None).cast("string") for c in usual if c not in wide.columns})
+    others = [c for c in wide.columns if c not in (*PRODUCT_KEYS, *usual)]
+    typed = wide.select(*PRODUCT_KEYS, *usual, *others).withColumns({c: parse_decimal(c) for c in MEASURE_COLUMNS})
     return stamp(typed, at=at)
 
 
@@ -145,10 +158,10 @@ def vehicle_batch(feed: DataFrame, at: datetime | None = DEFAULT_LOAD_TIME) -> D
 def merge_vehicles(
     target: DataFrame | None, batch: DataFrame, delete_missing: bool = False
 ) -> DataFrame:
-    """Merge a keyed batch into silver vehicles by ``id``: matched keys are
+    """Merge a keyed batch (one row per ``id``) into silver vehicles: matched keys are
     updated, new keys inserted and, unless ``delete_missing``, keys absent
     from the batch kept."""
-    return upsert(target, batch, ["id"], delete_missing=delete_missing)
+    return upsert(target, batch, ["id"], on_duplicate="absent", delete_missing=delete_missing)
 
 
 def silver_vehicles(

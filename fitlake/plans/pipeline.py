@@ -113,9 +113,11 @@ def merge_into_vehicles(table: SnapshotTable, batch: DataFrame, delete_missing:
 def silver_vehicles_upsert(
     spark: SparkSession, source_dir: str, at: datetime | None = DEFAULT_LOAD_TIME, lake: str | None = None
 ) -> DataFrame:
-    """Split, key and merge the whole landed feed into silver vehicles."""
+    """Split and key the whole landed feed and merge it into an empty silver
+    vehicles table, whatever an earlier run left there.  To add a batch to
+    the existing table, use ``merge_into_vehicles``."""
     lake = lake or lake_root(spark, source_dir)
-    return merge_into_vehicles(vehicles_table(spark, lake), vehicle_batch(inputs.feed(spark, source_dir), at))
+    return vehicles_table(spark, lake).commit(merge_vehicles(None, vehicle_batch(inputs.feed(spark, source_dir), at)))
 
 
 def latest_lote(feed: DataFrame):
@@ -133,9 +135,8 @@ def keyed_upsert_mirror(
     feed = inputs.feed(spark, source_dir)
     newest = latest_lote(feed)
     table = vehicles_table(spark, f"{lake}/mirror", "silver_vehicles_mirror")
-    target = vehicle_batch(feed.where(F.col("lote") < newest), at)
-    source = vehicle_batch(feed.where(F.col("lote") == newest), at)
-    return table.commit(merge_vehicles(target, source, delete_missing=True))
+    table.commit(vehicle_batch(feed.where(F.col("lote") < newest), at))
+    return merge_into_vehicles(table, vehicle_batch(feed.where(F.col("lote") == newest), at), delete_missing=True)
 
 
 def feed_state_as_of_lote(spark: SparkSession, source_dir: str, lote_max: int = 12) -> DataFrame:

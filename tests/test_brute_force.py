@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fitlake.plans import alias_checks, classifier, estimates, inputs, pipeline, reports
 from fitlake.plans.layers import silver_products
+from fitlake.plans.layers import silver_products
 from fitlake.plans.reference_sql import reference_sql
 from tests.compare import duckdb_frame
 
@@ -167,6 +168,29 @@ def test_classifier_held_out_accuracy(spark, mid_dir):
     assert result.count() == targets.count()
 
 
+def test_classifier_accuracy_with_missing_names(spark, odd_dir):
+    result, accuracy = classifier.sku_category_classifier_of(inputs.catalog(spark, odd_dir))
+    assert accuracy >= 0.9
+    assert result.where("categoria_prevista is null").count() == 0
+
+
+def test_absent_attributes_are_null_columns(spark, small_dir):
+    lines = inputs.catalog(spark, small_dir)
+    full = silver_products(lines)
+    part = silver_products(lines.where("nome_atributo is null or nome_atributo <> 'Peso Bruto (kg)'"))
+    assert part.schema == full.schema
+    assert part.where("peso_bruto_kg is not null").count() == 0
+
+
+def test_vehicle_jobs_ignore_what_earlier_runs_left(spark, small_dir, scratch):
+    first = pipeline.silver_vehicles_upsert(spark, small_dir, lake=scratch).count()
+    table = pipeline.vehicles_table(spark, scratch)
+    stale = table.current().limit(1).withColumn("id", F.lit("left by an earlier run"))
+    pipeline.merge_into_vehicles(table, stale)
+    assert table.current().count() == first + 1
+    assert pipeline.silver_vehicles_upsert(spark, small_dir, lake=scratch).count() == first
+
+
 def test_warehouse_reports_equal_the_report_jobs(spark, mid_dir):
     got = dict(pipeline.warehouse_reports(spark, mid_dir).collect())
     top_year = reports.top_year(spark, mid_dir).first()
