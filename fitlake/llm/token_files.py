@@ -34,6 +34,8 @@ MAGIC = b"IDFRAMES"
 NO_ID = -(2**63)
 #: White space before a space, or a space that ends the text, may join it.
 _WHOLE = re.compile(r"\s (?:\s|$)")
+#: How byte-level vocabularies write a space.
+SPACE = "Ġ"
 _BYTE_LEVEL: dict[int, RememberedWords] = {}
 ROWS = "doc_id long, start long, n_tokens long, ids binary"
 _ROWS = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64()), ("ids", pa.binary())])
@@ -46,9 +48,12 @@ def byte_level_encoder(tokenizer: str) -> RememberedWords:
     if key not in _BYTE_LEVEL:
         built = Tokenizer.from_str(tokenizer)
         built.encode_special_tokens = True
+        vocabulary = built.get_vocab()
+        opens = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        opens[[k for token, k in vocabulary.items() if token.startswith(SPACE)]] = True
         _BYTE_LEVEL.clear()
         _BYTE_LEVEL[key] = RememberedWords(
-            lambda texts: [e.ids for e in built.encode_batch_fast(texts, add_special_tokens=False)], _WHOLE, " "
+            lambda texts: [e.ids for e in built.encode_batch_fast(texts, add_special_tokens=False)], _WHOLE, " ", opens=opens
         )
     return _BYTE_LEVEL[key]
 

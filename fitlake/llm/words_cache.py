@@ -31,24 +31,36 @@ class RememberedWords:
 
     ``whole`` finds texts that must not be split; ``joint`` goes before
     every word but the first.  At most about ``entries`` words are
-    remembered, none longer than 64 characters."""
+    remembered, none longer than 64 characters; beyond that, words that were
+    met only once are forgotten.
 
-    def __init__(self, encode: Encode, whole: re.Pattern[str], joint: str, entries: int = 250_000):
-        self.encode, self.whole, self.joint, self.entries = encode, whole, joint, entries
+    ``opens`` tells of each id whether its token begins with ``joint``.  If
+    given, new words are encoded many at a time as one text, which is cut
+    where such tokens stand."""
+
+    def __init__(
+        self, encode: Encode, whole: re.Pattern[str], joint: str, entries: int = 250_000, opens: np.ndarray | None = None
+    ):
+        self.encode, self.whole, self.joint, self.entries, self.opens = encode, whole, joint, entries, opens
         self.first: dict[str, bytes] = {}
         self.later: dict[str, bytes] = {}
+        self.met_again: set[str] = set()
 
     def __call__(self, texts: list[str]) -> Iterable[bytes]:
         """The packed ids of each text."""
         if len(self.later) + len(self.first) > self.entries:
-            self.first, self.later = {}, {}
+            kept_words = self.met_again if len(self.met_again) <= self.entries // 2 else ()
+            self.first, self.later = {}, {w: self.later[w] for w in kept_words}
+            self.met_again = set()
         parts = [None if self.whole.search(t) else t.split(" ") for t in texts]
         first = {p[0] for p in parts if p} - self.first.keys()
         later: set[str] = set()
         for p in parts:
             if p:
                 later.update(p[1:])
-        later -= self.later.keys()
+        known_words = later & self.later.keys()
+        self.met_again |= known_words
+        later -= known_words
         kept = (self._learn(self.first, first, ""), self._learn(self.later, later, self.joint))
         for text, p in zip(texts, parts, strict=True):
             if p is None:
@@ -61,9 +73,23 @@ class RememberedWords:
 
     def _learn(self, known: dict[str, bytes], words: set[str], joint: str) -> list[str]:
         """Adds ``words``; returns those too long to be kept."""
-        ordered = sorted(words)
-        for at in range(0, len(ordered), BATCH):
-            some = ordered[at : at + BATCH]
+        alone = list(words)
+        if joint and self.opens is not None:
+            # White space at a word's edge could join that of its neighbour.
+            alone = [w for w in words if not w or w != w.strip()]
+            self._learn_joined(known, list(words.difference(alone)), joint)
+        for at in range(0, len(alone), BATCH):
+            some = alone[at : at + BATCH]
             for word, ids in zip(some, self.encode([joint + w for w in some]), strict=True):
                 known[word] = packed(ids)
-        return [w for w in ordered if len(w) > 64]
+        return [w for w in words if len(w) > 64]
+
+    def _learn_joined(self, known: dict[str, bytes], words: list[str], joint: str) -> None:
+        """Adds ``words``, encoded as texts of many words each."""
+        for at in range(0, len(words), BATCH):
+            some = words[at : at + BATCH]
+            ids = np.array(self.encode([joint + joint.join(some)])[0], dtype="<u4")
+            cuts = [*(4 * np.flatnonzero(self.opens[ids])).tolist(), 4 * len(ids)]
+            data = ids.tobytes()
+            for word, start, end in zip(some, cuts[:-1], cuts[1:], strict=True):
+                known[word] = data[start:end]
