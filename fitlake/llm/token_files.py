@@ -11,6 +11,7 @@ documents.  The dictionary lies beside the files; a reader checks its hash.
 
 from __future__ import annotations
 
+import os
 import re
 import zlib
 from collections.abc import Iterable, Iterator
@@ -43,7 +44,11 @@ _ROWS = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens", p
 
 def byte_level_encoder(tokenizer: str) -> RememberedWords:
     """An encoder for a serialized byte-level BPE tokenizer, built once in
-    each Python process.  Special tokens in a text are ordinary text."""
+    each Python process.  Special tokens in a text are ordinary text.
+
+    Spark already runs a task on every core, so idle encoder threads only
+    cost time; two are started unless the environment says otherwise."""
+    os.environ.setdefault("RAYON_NUM_THREADS", "2")
     key = xxhash.xxh64_intdigest(tokenizer)
     if key not in _BYTE_LEVEL:
         built = Tokenizer.from_str(tokenizer)
