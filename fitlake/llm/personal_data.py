@@ -41,6 +41,17 @@ _IP = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+#: Characters of an account number by country, without spaces.
+_IBAN_SIZES = {
+    country: size
+    for size, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+        26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+        31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for country in countries.split()
+}
 _ACCOUNT = re.compile(r"(?:[ ]?(?:no|nr|number|id)\b\.?)?[ ]?[:#=]?[ ]?([A-Z0-9][A-Z0-9-]{4,32}[A-Z0-9])(?![A-Za-z0-9-])")
 _LOGIN = re.compile(r"([^\s/@:]{1,256}:[^\s/@]{1,256})@")
 
@@ -72,6 +83,20 @@ def passes_mod_97(iban: str) -> bool:
     return int("".join(str(int(c, 36)) for c in iban[4:] + iban[:4])) % 97 == 1
 
 
+def iban_end(text: str, at: int) -> int:
+    """Where the account number that starts at ``at`` ends, or 0.
+
+    Upper-case words and numbers may follow it, so its country's length
+    decides; only where that gives no number, the whole stretch is tried."""
+    m = _IBAN.match(text, at)
+    if not m:
+        return 0
+    ends = [at + k for k, c in enumerate(m[0]) if c == " "] + [m.end()]
+    size = _IBAN_SIZES.get(m[0][:2])
+    own = [end for end in ends if len(text[at:end].replace(" ", "")) == size]
+    return next((end for end in [*own, m.end()] if passes_mod_97(text[at:end].replace(" ", ""))), 0)
+
+
 def spans_in(text: str) -> list[tuple[str, int, int]]:
     """(kind, start, end) of the personal data in ``text``, in code points,
     end exclusive, by start and then in the order of KINDS."""
@@ -93,8 +118,8 @@ def spans_in(text: str) -> list[tuple[str, int, int]]:
             if at >= free["card"] and (m := _CARD.match(text, at)):
                 digits = m[0].replace(" ", "").replace("-", "")
                 keep("card", at, m.end(), 12 <= len(digits) <= 19 and passes_luhn(digits))
-            if at - 2 >= free["iban"] and not text[at - 3 : at - 2].isalnum() and (m := _IBAN.match(text, at - 2)):
-                keep("iban", at - 2, m.end(), passes_mod_97(m[0].replace(" ", "")))
+            if at - 2 >= free["iban"] and not text[at - 3 : at - 2].isalnum() and (end := iban_end(text, at - 2)):
+                keep("iban", at - 2, end, True)
         elif anchor == "+":
             if at >= free["phone"] and (m := _PHONE.match(text, at)):
                 keep("phone", at, m.end(), 9 <= sum(c in _DIGITS for c in m[0]) <= 15)
