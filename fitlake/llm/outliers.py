@@ -7,6 +7,10 @@ three quarters of the texts that lie closest together (minimum covariance
 determinant, by concentration steps), and texts too far from the centre by
 Mahalanobis distance are rejected.
 
+The same is estimated for each language as a whole.  A source's estimate is
+blended with its language's by its number of texts, so a small source leans
+on the language and no verdict turns at a certain size.
+
 Everything runs as DataFrame expressions.  The statistics of a text are
 computed within its row; groups are only summed and counted, so a source
 that holds most of the corpus is pre-combined before the shuffle.
@@ -114,22 +118,39 @@ def _inverse_factor(groups: DataFrame) -> DataFrame:
     return groups
 
 
+PAIRS = [(i, j) for i in range(SIZE) for j in range(i, SIZE)]
+
+
 def _core_estimates(core: DataFrame) -> DataFrame:
     """Centre and covariance of each group's rows."""
-    pairs = [(i, j) for i in range(SIZE) for j in range(i, SIZE)]
     sums = core.groupBy("group").agg(
-        *(F.avg(f"x{i}").alias(f"m{i}") for i in range(SIZE)), *(F.covar_pop(f"x{i}", f"x{j}").alias(f"c{i}{j}") for i, j in pairs)
+        *(F.avg(f"x{i}").alias(f"m{i}") for i in range(SIZE)), *(F.covar_pop(f"x{i}", f"x{j}").alias(f"c{i}{j}") for i, j in PAIRS)
     )
-    floored = sums.withColumns({f"c{i}{i}": F.col(f"c{i}{i}") + FLOORS[i] ** 2 for i in range(SIZE)})
-    return _estimates(_inverse_factor(floored))
+    return _estimates(sums.withColumns({f"c{i}{i}": F.col(f"c{i}{i}") + FLOORS[i] ** 2 for i in range(SIZE)}))
 
 
 def _estimates(groups: DataFrame) -> DataFrame:
-    kept = [f"m{i}" for i in range(SIZE)] + [f"r{i}{j}" for i in range(SIZE) for j in range(i + 1)]
-    return small_side(stored(groups.select("group", *kept)))
-
-
-def judge_texts(docs: DataFrame, steps: int = 3, least_group: int = 200) -> DataFrame:
+    """The groups' centres m, covariances c and inverse factors r."""
+    kept = [f"m{i}" for i in range(SIZE)] + [f"c{i}{j}" for i, j in PAIRS] + [f"r{j}{i}" for i, j in PAIRS]
+    return small_side(stored(_inverse_factor(groups).select("group", *kept)))
+
+
+def _blended(sources: DataFrame, model: DataFrame, weight: float) -> DataFrame:
+    """The estimate of each source (group, whole, n) blended with that of its
+    language, which counts as much as ``weight`` texts.  What lies between
+    the two centres widens the covariance."""
+    names = [f"m{i}" for i in range(SIZE)] + [f"c{i}{j}" for i, j in PAIRS]
+    whole = model.select(F.col("group").alias("whole"), *(F.col(x).alias(f"w{x}") for x in names))
+    own = F.col("n") / (F.col("n") + weight)
+    apart = [F.col(f"m{i}") - F.col(f"wm{i}") for i in range(SIZE)]
+    mixed = {x: own * F.col(x) + (1 - own) * F.col(f"w{x}") for x in names}
+    for i, j in PAIRS:
+        mixed[f"c{i}{j}"] += own * (1 - own) * apart[i] * apart[j]
+    both = sources.join(model.select("group", *names), "group").join(whole, "whole")
+    return _estimates(stored(both.select("group", *(c.alias(x) for x, c in mixed.items()))))
+
+
+def judge_texts(docs: DataFrame, steps: int = 3, language_weight: float = 50) -> DataFrame:
     """Judge each whole text of ``docs`` (doc_id, text, lang, source).
 
     Returns one row per input row: doc_id, the counts in FACTS, base_failed
@@ -138,30 +159,30 @@ def judge_texts(docs: DataFrame, steps: int = 3, least_group: int = 200) -> Data
     spread; NULL where the plain rules decide) and kept.
 
     NULL texts have no words.  NULL languages and sources form groups of
-    their own.  Sources with fewer than ``least_group`` texts in a language
-    are judged together.  Other columns are not read."""
-    name = F.to_json(F.struct("lang", "source"))
-    facts = docs.select("doc_id", "lang", name.alias("own"), text_facts(F.col("text")).alias("f")).select("doc_id", "lang", "own", "f.*")
+    their own.  In the estimate for a source, its language counts as much as
+    ``language_weight`` texts.  Other columns are not read."""
+    own, whole = (F.to_json(F.struct(*names), {"ignoreNullFields": "false"}) for names in (("lang", "source"), ("lang",)))
+    facts = docs.select("doc_id", own.alias("own"), whole.alias("whole"), text_facts(F.col("text")).alias("f")).select("doc_id", "own", "whole", "f.*")
     facts = facts.withColumn("base_failed", (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
     facts = stored(facts.withColumns({f"x{i}": x.cast("double") for i, x in enumerate(_statistics())}))
     judged = facts.where("not base_failed")
-    large = small_side(stored(judged.groupBy("own").count().where(F.col("count") >= least_group).select("own", F.col("own").alias("group"))))
-    judged = stored(
-        judged.join(large, "own", "left").withColumn("group", F.coalesce("group", F.to_json(F.struct("lang"))))
-        .select("doc_id", "group", *FACTS, *(f"x{i}" for i in range(SIZE)))
-    )
-    quartiles = judged.groupBy("group").agg(*(F.percentile_approx(f"x{i}", [0.25, 0.5, 0.75]).alias(f"q{i}") for i in range(SIZE)))
-    spread = {f"r{i}{j}": F.lit(0.0) for i in range(SIZE) for j in range(i)}
-    spread |= {f"r{i}{i}": 1 / F.greatest((F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.349, F.lit(FLOORS[i])) for i in range(SIZE)}
+    values = [f"x{i}" for i in range(SIZE)]
+    placed = judged.select(F.explode(F.array("own", "whole")).alias("group"), *values)
+    quartiles = placed.groupBy("group").agg(*(F.percentile_approx(x, [0.25, 0.5, 0.75]).alias(f"q{i}") for i, x in enumerate(values)))
+    spread = {f"c{i}{j}": F.lit(0.0) for i, j in PAIRS if i != j}
+    spread |= {f"c{i}{i}": F.greatest((F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.349, F.lit(FLOORS[i])) ** 2 for i in range(SIZE)}
     model = _estimates(quartiles.withColumns({f"m{i}": F.col(f"q{i}")[1] for i in range(SIZE)} | spread))
     for _ in range(steps):
-        near = judged.join(model, "group").withColumn("distance", _distance()).select("group", "distance", *(f"x{i}" for i in range(SIZE)))
+        near = placed.join(model, "group").select("group", _distance().alias("distance"), *values)
         limits = small_side(stored(near.groupBy("group").agg(F.percentile_approx("distance", CORE_SHARE).alias("limit"))))
         model = _core_estimates(near.join(limits, "group").where(F.col("distance") <= F.col("limit")))
-    far = judged.join(model, "group").withColumn("distance", _distance()).select("doc_id", "group", *FACTS, "distance")
-    scales = small_side(stored(far.groupBy("group").agg((F.percentile_approx("distance", 0.5) / MEDIAN_DISTANCE).alias("scale"))))
-    scaled = far.join(scales, "group").withColumn("distance", F.col("distance") / F.greatest("scale", F.lit(1.0)))
+    far = placed.join(model, "group").select("group", _distance().alias("distance"))
+    scales = far.groupBy("group").agg(F.greatest(F.percentile_approx("distance", 0.5) / MEDIAN_DISTANCE, F.lit(1.0)).alias("scale"))
+    model = stored(model.join(small_side(stored(scales)), "group").withColumns({f"c{i}{j}": F.col(f"c{i}{j}") * F.col("scale") for i, j in PAIRS}))
+    sources = judged.groupBy(F.col("own").alias("group"), "whole").agg(F.count("*").alias("n"))
+    blended = _blended(sources, small_side(model), language_weight)
     out = ("doc_id", *FACTS)
-    return scaled.select(*out, F.lit(False).alias("base_failed"), "distance", (F.col("distance") <= FAR_DISTANCE).alias("kept")).unionByName(
+    scored = judged.withColumnRenamed("own", "group").join(blended, "group").select(*out, _distance().alias("distance"))
+    return scored.select(*out, F.lit(False).alias("base_failed"), "distance", (F.col("distance") <= FAR_DISTANCE).alias("kept")).unionByName(
         facts.where("base_failed").select(*out, "base_failed", F.lit(None).cast("double").alias("distance"), F.lit(False).alias("kept"))
     )
