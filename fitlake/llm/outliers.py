@@ -31,12 +31,13 @@ SYMBOLS = r"[#*$%&|<>]"
 FACTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 #: Least standard deviation of each statistic: differences below it are
-#: ordinary, even in a group whose texts all agree.
-FLOORS = (0.5, 0.5, 0.15, 0.1, 0.1)
+#: ordinary, even in a group whose texts all agree.  Lengths differ by nature;
+#: the others have about the noise of a short text.
+FLOORS = (0.5, 0.35, 0.15, 0.04, 0.03)
 SIZE = len(FLOORS)
 #: Squared Mahalanobis distances of normal data in five dimensions: the
-#: median, and the value that one text in a million exceeds.
-MEDIAN_DISTANCE, FAR_DISTANCE = 4.351, 35.9
+#: median, and the value that one text in a thousand exceeds.
+MEDIAN_DISTANCE, FAR_DISTANCE = 4.351, 20.515
 CORE_SHARE = 0.75
 
 
@@ -87,14 +88,16 @@ def text_facts(text: Column) -> Column:
 
 
 def _statistics() -> list[Column]:
-    """The transformed statistics, each near a bell shape in ordinary text."""
+    """The transformed statistics, each near a bell shape in ordinary text.
+    The few lines and words added to the totals keep one repeated line of a
+    short text from counting as a large share."""
     words = F.greatest("n_words", F.lit(1))
     return [
         F.log1p("n_words"),
         F.col("word_chars") / words,
         F.log1p(F.col("n_symbols") * 10 / words),
-        F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1)),
-        F.col("n_repeat_words") / words,
+        F.col("n_dup_lines") / (F.col("n_lines") + 10),
+        F.col("n_repeat_words") / (F.col("n_words") + 100),
     ]
 
 

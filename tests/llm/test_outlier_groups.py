@@ -41,3 +41,14 @@ def test_a_verdict_does_not_turn_as_its_source_grows(verdicts):
 
 def test_an_unnamed_source_does_not_decide_for_small_ones(verdicts):
     assert all(verdicts[-first - k].kept for first in (310_000, 320_000) for k in range(60))
+
+
+def test_repeated_words_are_enough_to_reject(verdicts):
+    assert verdicts[-1].n_repeat_words == 68 and not verdicts[-1].base_failed and not verdicts[-1].kept
+    assert verdicts[-2].n_dup_lines == 1 and verdicts[-2].kept
+
+
+def test_good_labelled_texts_stay(spark, odd_dir, verdicts):
+    labels = spark.read.parquet(f"{odd_dir}/labels.parquet").collect()
+    good, bad = ([v for r in labels if r.quality == q and not (v := verdicts[r.doc_id]).base_failed] for q in (1, 0))
+    assert sum(v.kept for v in good) >= 0.99 * len(good) and not any(v.kept for v in bad)
