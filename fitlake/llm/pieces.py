@@ -9,12 +9,9 @@ is built; a model that they read differently raises an error.
 
 from __future__ import annotations
 
-import os
-import re
-from collections.abc import Iterable
-
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
@@ -23,13 +20,13 @@ from sentencepiece import sentencepiece_model_pb2 as model_pb2
 from tokenizers import Regex, Tokenizer, decoders, models, normalizers
 
 from fitlake.llm.common import in_small_batches
-from fitlake.llm.words_cache import RememberedWords
+from fitlake.llm.words_cache import Ids, RememberedWords, offsets_of, runs_of
 
 MARK = "▁"
 NORMAL, UNKNOWN, BYTE = 1, 2, 6
 #: Runs of spaces belong together, so only single spaces between words
 #: separate them.
-_WHOLE = re.compile(rf"^$|^ |  | $|{MARK} ")
+_WHOLE = rf"^ |  | $|{MARK} "
 _SAMPLES = (
     "", " ", "a", "a b ", " two  spaces ", "Hello, world!\nNew line\tand tab", "ÀÉÎ ñandú straße", "数据 处理 😀 👩‍👩‍👧",
     "1234567890 3.14 +49", "x" * 200, f"mark{MARK} inside {MARK}", "<s> </s> <0x0A>", "é     end",
@@ -81,54 +78,84 @@ class PieceCodec:
     def __init__(self, model: bytes):
         self.tokenizer = tokenizer_of(model)
         rules = model_pb2.ModelProto.FromString(model)
-        crossing = any(MARK in p.piece.lstrip(MARK) for p in rules.pieces if p.type == NORMAL)
-        plain = rules.normalizer_spec.add_dummy_prefix and not (
+        pieces = rules.pieces
+        crossing = any(MARK in p.piece.lstrip(MARK) for p in pieces if p.type == NORMAL)
+        self.prefix = rules.normalizer_spec.add_dummy_prefix
+        plain = self.prefix and not (
             crossing or rules.normalizer_spec.precompiled_charsmap or rules.normalizer_spec.remove_extra_whitespaces
         )
-        self.encode = RememberedWords(self._ids, _WHOLE if plain else re.compile(""), "", entries=60_000)
+        opens = np.array([p.piece.startswith(MARK) for p in pieces], dtype=bool)
+        self.encode = RememberedWords(self.tokenizer, _WHOLE if plain else "^", f"^$|{MARK}", opens)
+        written = [bytes([int(p.piece[3:-1], 16)]) if p.type == BYTE else p.piece.replace(MARK, " ").encode() for p in pieces]
+        self.bytes = np.frombuffer(b"".join(written), np.uint8)
+        self.lengths = np.array([len(w) for w in written], np.int64)
+        self.starts = offsets_of(self.lengths)[:-1]
         theirs = SentencePieceProcessor(model_proto=model).encode(list(_SAMPLES))
-        for text, ours, ids in zip(_SAMPLES, self.encode(list(_SAMPLES)), theirs, strict=True):
-            if np.frombuffer(ours, "<u4").tolist() != ids:
+        ours = self.encode(pa.array(_SAMPLES))
+        for k, (text, ids) in enumerate(zip(_SAMPLES, theirs, strict=True)):
+            if ours.of(k).tolist() != ids:
                 raise ValueError(f"the tokenizer differs from the model on {text!r}")
 
-    def _ids(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def decode(self, ids: list[list[int]]) -> list[str]:
-        return self.tokenizer.decode_batch(ids, skip_special_tokens=False)
+    def bytes_of(self, ids: Ids) -> Ids:
+        """The bytes that the ids of each text stand for, without the space
+        that the model puts before a text."""
+        starts, lengths = self.starts[ids.values], self.lengths[ids.values]
+        if self.prefix:
+            firsts = ids.offsets[:-1][np.diff(ids.offsets) > 0]
+            firsts = firsts[self.bytes[starts[firsts]] == 32]
+            starts[firsts] += 1
+            lengths[firsts] -= 1
+        return Ids(runs_of(self.bytes, starts, lengths), offsets_of(lengths)[ids.offsets])
+
+    def decode(self, ids: Ids) -> pa.Array:
+        """The text of each list of ids.  The library decodes those whose
+        bytes are no valid UTF-8."""
+        found = self.bytes_of(ids)
+        buffers = [None, pa.py_buffer(found.offsets), pa.py_buffer(found.values)]
+        joined_bytes = pa.Array.from_buffers(pa.large_binary(), len(ids.offsets) - 1, buffers)
+        try:
+            return joined_bytes.cast(pa.large_string())
+        except pa.ArrowInvalid:
+            return pa.array([self._text(b, ids.of(k)) for k, b in enumerate(joined_bytes.to_pylist())], pa.large_string())
+
+    def _text(self, written: bytes, ids: np.ndarray) -> str:
+        try:
+            return written.decode()
+        except UnicodeDecodeError:
+            return self.tokenizer.decode(ids.tolist(), skip_special_tokens=False)
 
 
 _CODECS: dict[bytes, PieceCodec] = {}
 
 
 def codec_of(model: bytes) -> PieceCodec:
-    """The codec of ``model``, built once in each Python process.
-
-    Spark already runs a task on every core, so two threads for each are
-    enough unless the environment says otherwise; each thread costs memory."""
-    os.environ.setdefault("RAYON_NUM_THREADS", "2")
+    """The codec of ``model``, built once in each Python process."""
     if model not in _CODECS:
         _CODECS.clear()
         _CODECS[model] = PieceCodec(model)
     return _CODECS[model]
 
 
+def _lists(ids: Ids) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(ids.offsets.astype(np.int32)), pa.array(ids.values.view(np.int32)))
+
+
+def _model(model_file: str) -> bytes:
+    with open(model_file, "rb") as f:
+        return f.read()
+
+
 def encode_pieces(docs: DataFrame, model_file: str, text: str = "text", into: str = "piece_ids") -> DataFrame:
     """``docs`` with the array ``into`` of each whole text's piece ids.
 
     The model file is read once where the job starts and sent to the tasks.
     NULL and empty texts get an empty array; a column named ``into`` is
     replaced."""
-    with open(model_file, "rb") as f:
-        model = f.read()
+    model = _model(model_file)
 
     @arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        codec, out = codec_of(model), []
-        for at in range(0, len(texts), 256):
-            some = [t.as_py() or "" for t in texts.slice(at, 256)]
-            out += [np.frombuffer(ids, "<i4") for ids in codec.encode(some)]
-        return pa.array(out, pa.list_(pa.int32()))
+        return _lists(codec_of(model).encode(texts))
 
     return in_small_batches(docs).withColumn(into, encode(F.col(text)))
 
@@ -136,16 +163,27 @@ def encode_pieces(docs: DataFrame, model_file: str, text: str = "text", into: st
 def decode_pieces(rows: DataFrame, model_file: str, ids: str = "piece_ids", into: str = "text") -> DataFrame:
     """``rows`` with the text ``into`` that the ids of each row stand for;
     NULL ids give NULL, no ids an empty text."""
-    with open(model_file, "rb") as f:
-        model = f.read()
+    model = _model(model_file)
 
     @arrow_udf("string")
     def decode(column: pa.Array) -> pa.Array:
-        codec, out = codec_of(model), []
-        for at in range(0, len(column), 256):
-            some: Iterable[list[int] | None] = column.slice(at, 256).to_pylist()
-            texts = codec.decode([x or [] for x in some])
-            out += [None if x is None else t for x, t in zip(some, texts, strict=True)]
-        return pa.array(out, pa.string())
+        lengths = pc.fill_null(pc.list_value_length(column), 0).to_numpy().astype(np.int64)
+        texts = codec_of(model).decode(Ids(column.flatten().to_numpy().astype(np.int64), offsets_of(lengths)))
+        return pc.if_else(pc.is_valid(column), texts, None).cast(pa.string())
 
     return in_small_batches(rows).withColumn(into, decode(F.col(ids)))
+
+
+def round_trip(docs: DataFrame, model_file: str, text: str = "text", ids: str = "piece_ids", into: str = "decoded") -> DataFrame:
+    """``docs`` with each text's piece ids and the text that they decode to,
+    in one pass; NULL counts as empty."""
+    model = _model(model_file)
+
+    @arrow_udf("struct<ids:array<int>,back:string>")
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        codec = codec_of(model)
+        found = codec.encode(texts)
+        return pa.StructArray.from_arrays([_lists(found), codec.decode(found).cast(pa.string())], ["ids", "back"])
+
+    both = in_small_batches(docs).withColumn("__both", there_and_back(F.col(text)))
+    return both.withColumns({ids: F.col("__both.ids"), into: F.col("__both.back")}).drop("__both")

@@ -72,8 +72,7 @@ def piece_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's SentencePiece ids, and whether decoding them gives
     the text back."""
     docs, model = read_source(spark, source_dir, "documents").select("doc_id", "text"), tokenizer_path("piece_bpe_32k.model")
-    decoded = pieces.decode_pieces(pieces.encode_pieces(docs, model), model, into="decoded")
-    return decoded.select(
+    return pieces.round_trip(docs, model).select(
         "doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids", (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored")
     )
 

@@ -11,8 +11,6 @@ documents.  The dictionary lies beside the files; a reader checks its hash.
 
 from __future__ import annotations
 
-import os
-import re
 import zlib
 from collections.abc import Iterable, Iterator
 
@@ -29,44 +27,31 @@ from tokenizers import Tokenizer
 
 from fitlake.llm.common import in_key_order, in_small_batches, key_splits, stored
 from fitlake.llm.files import OpenFile, manifest, read_files, write_files
-from fitlake.llm.words_cache import RememberedWords, packed
+from fitlake.llm.words_cache import RememberedWords, byte_level
 
 MAGIC = b"IDFRAMES"
 NO_ID = -(2**63)
-#: White space before a space, or a space that ends the text, may join it.
-_WHOLE = re.compile(r"\s (?:\s|$)")
-#: How byte-level vocabularies write a space.
-SPACE = "Ġ"
-_BYTE_LEVEL: dict[int, RememberedWords] = {}
+_BYTE_LEVEL: dict[tuple[int, bool], RememberedWords] = {}
 ROWS = "doc_id long, start long, n_tokens long, ids binary"
 _ROWS = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64()), ("ids", pa.binary())])
 
 
-def byte_level_encoder(tokenizer: str) -> RememberedWords:
+def byte_level_encoder(tokenizer: str, special: bool = True) -> RememberedWords:
     """An encoder for a serialized byte-level BPE tokenizer, built once in
-    each Python process.  Special tokens in a text are ordinary text.
-
-    Spark already runs a task on every core, so idle encoder threads only
-    cost time; two are started unless the environment says otherwise."""
-    os.environ.setdefault("RAYON_NUM_THREADS", "2")
-    key = xxhash.xxh64_intdigest(tokenizer)
+    each Python process.  Without ``special``, the strings of special tokens
+    in a text are ordinary text."""
+    key = xxhash.xxh64_intdigest(tokenizer), special
     if key not in _BYTE_LEVEL:
         built = Tokenizer.from_str(tokenizer)
-        built.encode_special_tokens = True
-        vocabulary = built.get_vocab()
-        opens = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
-        opens[[k for token, k in vocabulary.items() if token.startswith(SPACE)]] = True
+        built.encode_special_tokens = not special
         _BYTE_LEVEL.clear()
-        _BYTE_LEVEL[key] = RememberedWords(
-            lambda texts: [e.ids for e in built.encode_batch_fast(texts, add_special_tokens=False)], _WHOLE, " ", opens=opens
-        )
+        _BYTE_LEVEL[key] = byte_level(built)
     return _BYTE_LEVEL[key]
 
 
 def _encoded(texts: pa.Array, tokenizer: str, end: bytes) -> Iterator[bytes]:
-    encode = byte_level_encoder(tokenizer)
-    for at in range(0, len(texts), 256):
-        yield from (ids + end for ids in encode([t.as_py() or "" for t in texts.slice(at, 256)]))
+    ids = byte_level_encoder(tokenizer)(texts)
+    return (ids.of(k).astype("<u4").tobytes() + end for k in range(len(texts)))
 
 
 def train_dictionary(samples: list[bytes], size: int = 64 << 10) -> bytes:
@@ -96,7 +81,7 @@ def write_token_files(
     Returns the manifest, whose ``units`` are tokens."""
     with open(tokenizer_file, encoding="utf-8") as f:
         tokenizer = f.read()
-    end = packed([end_id])
+    end = end_id.to_bytes(4, "little")
     rows = in_small_batches(docs).select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     count = rows.count()
 
