@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitlake.llm import mixing, near_text, near_vectors, outliers, personal_data, pieces, quality, suffix_tree, token_files, warc
+from fitlake.llm import mixing, near_text, near_vectors, outliers, packing, personal_data, pieces, quality, suffix_tree, token_files, warc
 from fitlake.llm.common import new_folder
 from fitlake.sources.tables import read_source
 
@@ -103,3 +103,8 @@ def document_token_files(spark: SparkSession, source_dir: str) -> DataFrame:
     return token_files.read_token_files(files, folder).select(
         "doc_id", "start", "n_tokens", token_files.crc32_of("ids").alias("ids_crc32")
     )
+
+
+def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The documents in as few sequences of at most 4096 tokens as possible."""
+    return packing.pack_documents(read_source(spark, source_dir, "documents"), tokenizer_path("word_bpe_49k.json"))
