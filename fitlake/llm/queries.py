@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitlake.llm import mixing, near_text, near_vectors, outliers, packing, personal_data, pieces, quality, suffix_tree, token_files, warc
+from fitlake.llm import alignment, mixing, near_text, near_vectors, outliers, packing, personal_data, pieces, quality, suffix_tree, token_files, warc
 from fitlake.llm.common import new_folder
 from fitlake.sources.tables import read_source
 
@@ -108,3 +108,10 @@ def document_token_files(spark: SparkSession, source_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """The documents in as few sequences of at most 4096 tokens as possible."""
     return packing.pack_documents(read_source(spark, source_dir, "documents"), tokenizer_path("word_bpe_49k.json"))
+
+
+def token_alignment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece tokenizer line up in
+    every document."""
+    docs = read_source(spark, source_dir, "documents")
+    return alignment.align_documents(docs, tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model"))
