@@ -23,5 +23,6 @@ pages AS (
     SELECT lote, count(*) FILTER (WHERE n > 1) AS paginas_repetidas
     FROM (SELECT lote, url, count(*) AS n FROM feed_payloads GROUP BY lote, url) GROUP BY lote
 )
-SELECT r.lote, r.registros, r.distintos, r.registros - r.distintos AS repetidos, coalesce(p.paginas_repetidas, 0) AS paginas_repetidas
-FROM per_run r LEFT JOIN pages p ON r.lote = p.lote
+SELECT p.lote, coalesce(r.registros, 0) AS registros, coalesce(r.distintos, 0) AS distintos,
+    coalesce(r.registros - r.distintos, 0) AS repetidos, p.paginas_repetidas
+FROM pages p LEFT JOIN per_run r ON p.lote = r.lote

@@ -9,9 +9,10 @@ and registered in the session catalog under their layer names.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fitlake.functions.keys import surrogate_key
@@ -34,7 +35,7 @@ from fitlake.plans.layers import (
 from fitlake.session import checkpoint_root
 from fitlake.sources.payloads import decode_records, quarantine
 from fitlake.sources.snapshots import SnapshotTable
-from fitlake.sources.tables import export_files, overwrite_table, read_marker, write_marker
+from fitlake.sources.tables import CURRENT, export_files, overwrite_table, path_exists, read_marker, read_table, root_for_inputs, write_marker
 
 GOLD_EXPORT_COLUMNS = [
     "produto_codigo_alias",
@@ -49,7 +50,7 @@ GOLD_EXPORT_COLUMNS = [
 
 # Version of the folder layout under the lake root; a layout change gets a
 # fresh folder instead of reading markers written in an older layout.
-LAKE_LAYOUT = 4
+LAKE_LAYOUT = 5
 
 
 def lake_root(spark: SparkSession, source_dir: str) -> str:
@@ -105,9 +106,14 @@ def vehicles_table(spark: SparkSession, lake: str, name: str = "silver_vehicles"
 
 
 def merge_into_vehicles(table: SnapshotTable, batch: DataFrame, delete_missing: bool = False) -> DataFrame:
-    """Merge a keyed batch into the silver vehicles table (created when
-    missing), commit the snapshot and repoint the table name."""
-    return table.commit(merge_vehicles(table.current(), batch, delete_missing))
+    """Merge a keyed batch (one row per ``id``) into the silver vehicles
+    table, created when missing.  Only buckets that the batch has rows in are
+    written; with ``delete_missing`` the batch replaces the table."""
+    return table.commit(batch) if delete_missing else table.merge(batch)
+
+
+def input_paths(source_dir: str, *names: str) -> list[str]:
+    return [f"{source_dir.rstrip('/')}/{name}.parquet" for name in names]
 
 
 def silver_vehicles_upsert(
@@ -156,13 +162,15 @@ def vehicles_lote_replay(
     progress record names the last merged run and is advanced only after
     that run's snapshot is committed, so a stop at any point followed by a
     rerun merges each run exactly once and ends in the same table.  A run
-    number with no rows still advances the progress.
+    number with no rows still advances the progress.  When a file of the feed
+    was replaced, the replay starts anew.
     """
     lake = lake or lake_root(spark, source_dir)
+    root = root_for_inputs(spark, f"{lake}/replay", input_paths(source_dir, "fitment_feed"), may_grow=True)
     feed = inputs.feed(spark, source_dir)
-    table = vehicles_table(spark, f"{lake}/replay", "silver_vehicles_replay")
-    progress = f"{lake}/replay/_progress"
-    staged_path = f"{lake}/replay/staged"
+    table = SnapshotTable(spark, "silver_vehicles_replay", f"{root}/vehicles", keep=2)
+    progress = f"{root}/_progress"
+    staged_path = f"{root}/staged"
     per_run = latest_feed_rows(feed, ["lote"]).select(
         "lote", *VEHICLE_KEY, F.col("__best.fabricante").alias("fabricante")
     )
@@ -197,60 +205,68 @@ def gold_from_sources(
 ) -> DataFrame:
     """The gold table computed from the raw inputs in one lazy plan (for
     small inputs and tests; jobs persist silver first, see
-    ``persisted_silver``)."""
+    ``stored_silver``)."""
     products = silver_products(inputs.catalog(spark, source_dir), at=at)
     alias = silver_alias(stamp(inputs.aliases(spark, source_dir), at=at))
     vehicles = vehicle_batch(feed if feed is not None else inputs.feed(spark, source_dir), at)
     return gold(products, alias, vehicles, candidate_name, at)
 
 
-def persisted_silver(
+def stored_silver(
     spark: SparkSession, source_dir: str, lake: str, at: datetime | None = DEFAULT_LOAD_TIME
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Write silver products, alias and vehicles (all sync runs) and return
-    them read back from storage.
-
-    Gold reads each silver table more than once (matched rows, rows
-    without an alias, rows without vehicles); reading stored tables keeps
-    the pivot and the feed reduction from being recomputed per branch, and
-    cuts the lineage a lost executor would otherwise replay."""
-    products = overwrite_table(
-        silver_products(inputs.catalog(spark, source_dir), at=at), "silver_products", f"{lake}/silver/products"
-    )
-    alias = overwrite_table(
-        silver_alias(stamp(inputs.aliases(spark, source_dir), at=at)), "silver_alias", f"{lake}/silver/alias"
-    )
-    vehicles = overwrite_table(
-        vehicle_batch(inputs.feed(spark, source_dir), at), "silver_vehicles_all", f"{lake}/silver/vehicles_all"
-    )
-    return products, alias, vehicles
+) -> tuple[DataFrame, DataFrame, DataFrame, str]:
+    """The stored silver products, alias and vehicles (all sync runs) of the
+    inputs as they are now, and the folder that holds them.
+
+    Tables that an earlier job stored for the same input files are read;
+    only missing ones are built.  A changed input gives a new folder."""
+    root = root_for_inputs(spark, f"{lake}/stored", input_paths(source_dir, "catalog_rows", "code_aliases", "fitment_feed"))
+    products = stored_or_built(spark, f"{root}/products", lambda: silver_products(inputs.catalog(spark, source_dir), at=at))
+    alias = stored_or_built(spark, f"{root}/alias", lambda: silver_alias(stamp(inputs.aliases(spark, source_dir), at=at)))
+    vehicles = stored_vehicles(spark, root)
+    rows = vehicles.current()
+    if rows is None:
+        rows = vehicles.commit(vehicle_batch(inputs.feed(spark, source_dir), at))
+    return products, alias, rows, root
+
 
+def stored_vehicles(spark: SparkSession, root: str) -> SnapshotTable:
+    """Silver vehicles below a folder of ``stored_silver``."""
+    return SnapshotTable(spark, "silver_vehicles_stored", f"{root}/vehicles")
 
-def gold_persisted(
+
+def stored_or_built(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The table stored at ``path``, written first if there is none."""
+    if path_exists(spark, f"{path}/{CURRENT}"):
+        return read_table(spark, path)
+    return overwrite_table(build(), None, path)
+
+
+def gold_of_stored(
     spark: SparkSession,
     source_dir: str,
     lake: str,
     at: datetime | None = DEFAULT_LOAD_TIME,
     candidate_name: str = DEFAULT_CANDIDATE,
 ) -> DataFrame:
-    """Gold over the persisted silver tables (lazy; the silver tables are
-    written by this call).
+    """Gold over the stored silver tables (lazy).
 
     The products paired with their OEM codes are stored too: the vehicle
     join reads that side once per branch (matched, no code, no vehicle),
     and a stored table keeps the alias join from running three times."""
-    products, alias, vehicles = persisted_silver(spark, source_dir, lake, at)
-    with_codes = overwrite_table(products_with_codes(products, alias), None, f"{lake}/gold/products_with_codes")
+    products, alias, vehicles, root = stored_silver(spark, source_dir, lake, at)
+    with_codes = stored_or_built(spark, f"{root}/products_with_codes", lambda: products_with_codes(products, alias))
     return gold_from_codes(with_codes, vehicles, candidate_name, at)
 
 
 def gold_compatibility_build(
-    spark: SparkSession, source_dir: str, at: datetime | None = DEFAULT_LOAD_TIME, lake: str | None = None
+    spark: SparkSession, source_dir: str, at: datetime | None = DEFAULT_LOAD_TIME, lake: str | None = None,
+    candidate_name: str = DEFAULT_CANDIDATE,
 ) -> DataFrame:
-    """Build gold from the persisted silver layer and write it in
-    parallel, replacing rows and schema."""
+    """Build gold from the stored silver tables and write it in parallel,
+    replacing rows and schema."""
     lake = lake or lake_root(spark, source_dir)
-    table = gold_persisted(spark, source_dir, lake, at)
+    table = gold_of_stored(spark, source_dir, lake, at, candidate_name)
     return overwrite_table(table, "gold_compatibility", f"{lake}/gold/compatibility")
 
 
@@ -259,7 +275,7 @@ def gold_single_file_export(
 ) -> DataFrame:
     """Export gold as a plain Parquet folder of ``num_files`` files."""
     lake = lake or lake_root(spark, source_dir)
-    exported = export_files(gold_persisted(spark, source_dir, lake), f"{lake}/export/gold", num_files)
+    exported = export_files(gold_of_stored(spark, source_dir, lake), f"{lake}/export/gold", num_files)
     return exported.select(*GOLD_EXPORT_COLUMNS)
 
 
@@ -276,7 +292,7 @@ def gold_sql_view(
 ) -> DataFrame:
     """Gold as one SQL statement over the registered silver tables."""
     lake = lake or lake_root(spark, source_dir)
-    products, alias, vehicles = persisted_silver(spark, source_dir, lake, at)
+    products, alias, vehicles, _ = stored_silver(spark, source_dir, lake, at)
     products.createOrReplaceTempView("silver_products_view")
     alias.createOrReplaceTempView("silver_alias_view")
     vehicles.createOrReplaceTempView("silver_vehicles_view")
@@ -297,14 +313,19 @@ def gold_sql_view(
 
 def publish(df: DataFrame, format: str, options: dict[str, str], mode: str = "overwrite") -> DataFrame:
     """Write ``df`` to a warehouse table through any Spark data source
-    (``jdbc``, a connector, or a file format) replacing its content, then
-    read it back and check the row count."""
-    out = df.toDF(*[c.replace("-", "_") for c in df.columns])
+    (``jdbc``, a connector, or a file format), then read it back and check the
+    row count.  The rows are counted while they are written, so ``df`` is
+    computed once.  ``mode`` overwrite replaces the table's content, append
+    adds to it."""
+    spark = df.sparkSession
+    before = read_warehouse(spark, format, options).count() if mode == "append" else 0
+    written = Observation()
+    out = df.toDF(*[c.replace("-", "_") for c in df.columns]).observe(written, F.count(F.lit(1)).alias("rows"))
     out.write.format(format).options(**options).mode(mode).save()
-    back = read_warehouse(df.sparkSession, format, options)
-    written, read = out.count(), back.count()
-    if written != read:
-        raise RuntimeError(f"warehouse holds {read} rows after writing {written}")
+    back = read_warehouse(spark, format, options)
+    expected, read = before + written.get["rows"], back.count()
+    if expected != read:
+        raise RuntimeError(f"warehouse holds {read} rows instead of {expected}")
     return back
 
 
@@ -313,17 +334,23 @@ def read_warehouse(spark: SparkSession, format: str, options: dict[str, str]) ->
     return spark.read.format(format).options(**options).load()
 
 
-def warehouse_options(lake: str) -> tuple[str, dict[str, str]]:
-    """The stand-in warehouse used when none is configured: a Parquet
-    table store inside the lake."""
-    return "parquet", {"path": f"{lake}/warehouse/gold_compatibility"}
+def warehouse_options(
+    lake: str, table: str = "gold_compatibility", format: str | None = None, options: dict[str, str] | None = None
+) -> tuple[str, dict[str, str]]:
+    """The data source and options of a warehouse table.  Without a format it
+    is a Parquet table store inside the lake."""
+    if format is None:
+        return "parquet", {"path": f"{lake}/warehouse/{table}"}
+    return format, dict(options or {})
 
 
-def warehouse_gold_publish(spark: SparkSession, source_dir: str, lake: str | None = None) -> DataFrame:
+def warehouse_gold_publish(
+    spark: SparkSession, source_dir: str, lake: str | None = None, format: str | None = None, options: dict[str, str] | None = None
+) -> DataFrame:
     """Publish gold to the warehouse table, replacing its content."""
     lake = lake or lake_root(spark, source_dir)
-    fmt, options = warehouse_options(lake)
-    back = publish(gold_persisted(spark, source_dir, lake), fmt, options)
+    fmt, chosen = warehouse_options(lake, format=format, options=options)
+    back = publish(gold_of_stored(spark, source_dir, lake), fmt, chosen)
     return back.select(
         "produto_codigo_alias", "produto_codigo_original_fabricante", "produto_categoria",
         "veiculo_ano", "veiculo_marca", "veiculo_modelo",
@@ -331,15 +358,16 @@ def warehouse_gold_publish(spark: SparkSession, source_dir: str, lake: str | Non
 
 
 def five_reports(gold_df: DataFrame) -> DataFrame:
-    """The five report answers as (report, value) rows from one gold read.
+    """The five report answers as (report, value) rows.
 
-    The gold columns the reports need are cached once; all five
-    aggregates read that cache."""
+    All reports count distinct values, so gold is first reduced to the
+    distinct tuples of the columns they need; each report then reads that
+    much smaller stored table."""
     from fitlake.plans import reports
 
     needed = gold_df.select(
         "produto_categoria", "produto_codigo_original_fabricante", "veiculo_marca", "veiculo_modelo", "veiculo_ano"
-    ).persist()
+    ).distinct().checkpoint()
     unique = reports.count_unique_products(needed).select(F.lit("unique_products").alias("report"), F.col("qtd_produtos").alias("value"))
     per_product = reports.count_vehicles_per_product(needed).agg(F.count(F.lit(1)).alias("value")).select(
         F.lit("vehicles_per_product").alias("report"), "value"
@@ -359,10 +387,11 @@ def five_reports(gold_df: DataFrame) -> DataFrame:
     )
 
 
-def warehouse_reports(spark: SparkSession, source_dir: str, lake: str | None = None) -> DataFrame:
-    """Publish gold, read it back from the warehouse once and answer the
-    five report questions."""
+def warehouse_reports(
+    spark: SparkSession, source_dir: str, lake: str | None = None, format: str | None = None, options: dict[str, str] | None = None
+) -> DataFrame:
+    """Publish gold, read it back from the warehouse and answer the five
+    report questions."""
     lake = lake or lake_root(spark, source_dir)
-    fmt, options = warehouse_options(lake)
-    publish(gold_persisted(spark, source_dir, lake), fmt, options)
-    return five_reports(read_warehouse(spark, fmt, options))
+    fmt, chosen = warehouse_options(lake, format=format, options=options)
+    return five_reports(publish(gold_of_stored(spark, source_dir, lake), fmt, chosen))

@@ -1,59 +1,170 @@
-"""Tables rewritten from their own content (merges, replays).
-
-Each commit writes a complete new snapshot folder, then records a new
-version of a small pointer naming it, then repoints the catalog name.  A
-failure before the pointer moves leaves the previous snapshot current and
-intact; readers never see a half-written table.  One writer per table is
-assumed.
-
-A job that commits many times (a replay, a stream) would otherwise leave
-one full copy per commit.  When a commit supersedes a snapshot that the
-same ``SnapshotTable`` object wrote earlier in this run, that superseded
-folder is removed; snapshots from other runs are never touched.
+"""Versioned tables that are rewritten from their own content.
+
+Rows lie in buckets by a hash of their key.  A merge writes only the buckets
+that its rows fall into, then records a new version: a small marker that
+names the folder of every bucket.  Untouched buckets keep their files, so
+versions share them.  A failure before the marker is written leaves the
+table as it was, readers never see a half-written version, and an earlier
+version stays readable until it is removed.  One writer per table is assumed.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
+from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from fitlake.operators.merge import upsert
+from fitlake.sources.tables import folder_names, marker_versions, read_marker, remove_own_folder, write_marker
+
+BUCKET = "key_bucket"
 
-from fitlake.sources.tables import read_marker, remove_own_folder, write_marker
+
+class Version(NamedTuple):
+    """``folders``: where the rows of each bucket lie.  ``label``: what the
+    writer called the version, such as its sync run."""
+
+    number: int
+    label: str | None
+    buckets: int
+    folders: dict[str, str]
+    schema: str
 
 
 class SnapshotTable:
-    def __init__(self, spark: SparkSession, name: str, root: str, format: str = "parquet"):
-        self.spark = spark
-        self.name = name
-        self.root = root.rstrip("/")
-        self.format = format
+    """A table at ``root``, one row per ``keys``.
+
+    ``buckets`` counts for a new table (default: the session's shuffle
+    partitions, so that a bucket is about one task's work).  ``keep`` removes
+    all but so many versions after each commit, as far as this object wrote
+    them."""
+
+    def __init__(
+        self, spark: SparkSession, name: str, root: str, format: str = "parquet", keys: Sequence[str] = ("id",),
+        buckets: int | None = None, keep: int | None = None,
+    ):
+        self.spark, self.name, self.root, self.format, self.keys = spark, name, root.rstrip("/"), format, list(keys)
+        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.keep = keep
         self._written: set[str] = set()
 
-    @property
-    def pointer(self) -> str:
-        return f"{self.root}/_current"
+    # -- reading ---------------------------------------------------------------
+
+    def _version(self, number: int) -> Version:
+        return Version(number, **json.loads(read_marker(self.spark, f"{self.root}/_versions", number)))
+
+    def versions(self) -> list[Version]:
+        """The readable versions, oldest first."""
+        oldest = int(read_marker(self.spark, f"{self.root}/_oldest") or 0)
+        return [self._version(n) for n in marker_versions(self.spark, f"{self.root}/_versions") if n >= oldest]
 
-    def current_path(self) -> str | None:
-        text = read_marker(self.spark, self.pointer)
-        return text.strip() if text else None
+    def latest(self) -> Version | None:
+        numbers = marker_versions(self.spark, f"{self.root}/_versions")
+        return self._version(numbers[-1]) if numbers else None
+
+    def read(self, version: Version, buckets: Sequence[str] | None = None) -> DataFrame:
+        """The rows of ``version``, or those in some of its buckets."""
+        schema = StructType.fromJson(json.loads(version.schema))
+        folders = [f for b, f in sorted(version.folders.items()) if buckets is None or b in buckets]
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).format(self.format).load(folders)
 
     def current(self) -> DataFrame | None:
-        """The committed snapshot, or None when nothing was committed."""
-        path = self.current_path()
-        if path is None:
-            return None
-        return self.spark.read.format(self.format).load(path)
-
-    def commit(self, df: DataFrame) -> DataFrame:
-        """Write ``df`` as the new snapshot and make it current."""
-        previous = self.current_path()
-        path = f"{self.root}/snapshot={uuid.uuid4().hex}"
-        df.write.mode("errorifexists").format(self.format).save(path)
-        write_marker(self.spark, self.pointer, path)
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
-        self.spark.catalog.createTable(self.name, path=path, source=self.format)
-        if previous in self._written:
-            remove_own_folder(self.spark, previous)
-            self._written.discard(previous)
-        self._written.add(path)
-        return self.spark.read.format(self.format).load(path)
+        """The latest version's rows, or None when nothing was committed."""
+        latest = self.latest()
+        return self.read(latest) if latest else None
+
+    def as_of(self, label: str) -> DataFrame:
+        """The rows of the latest readable version with that label."""
+        found = [v for v in self.versions() if v.label == label]
+        if not found:
+            raise LookupError(f"{self.name} has no readable version {label!r}")
+        return self.read(found[-1])
+
+    # -- writing ---------------------------------------------------------------
+
+    def _write(self, df: DataFrame, buckets: int) -> dict[str, str]:
+        """The folder of each bucket that ``df`` has rows in."""
+        folder = f"{self.root}/commit={uuid.uuid4().hex}"
+        number = F.pmod(F.xxhash64(*self.keys), F.lit(buckets)).cast("int")
+        dealt = df.withColumn(BUCKET, number).repartitionById(buckets, F.col(BUCKET))
+        dealt.write.format(self.format).partitionBy(BUCKET).save(folder)
+        names = [n for n in folder_names(self.spark, folder) if n.startswith(f"{BUCKET}=")]
+        out = {n.partition("=")[2]: f"{folder}/{n}" for n in names}
+        self._written.update(out.values())
+        return out
+
+    def _record(self, label: str | None, buckets: int, folders: dict[str, str], schema: str) -> DataFrame:
+        content = {"label": label, "buckets": buckets, "folders": folders, "schema": schema}
+        number = write_marker(self.spark, f"{self.root}/_versions", json.dumps(content))
+        if self.keep:
+            self.keep_last(self.keep)
+        rows = self.read(Version(number, **content))
+        rows.createOrReplaceTempView(self.name)
+        return rows
+
+    def commit(self, df: DataFrame, label: str | None = None) -> DataFrame:
+        """Make ``df`` the table's whole content."""
+        return self._record(label, self.buckets, self._write(df, self.buckets), df.schema.json())
+
+    def merge(self, batch: DataFrame, label: str | None = None) -> DataFrame:
+        """Replace the rows whose key ``batch`` (one row per key) has, and add
+        the others.  Only buckets with a row of the batch are written."""
+        latest = self.latest()
+        if latest is None:
+            return self.commit(batch, label)
+        columns = StructType.fromJson(json.loads(latest.schema)).names
+        staged = self._write(batch.select(*columns), latest.buckets)
+        known = [b for b in staged if b in latest.folders]
+        folders = dict(latest.folders) | staged
+        if known:
+            rows = self.spark.read.schema(StructType.fromJson(json.loads(latest.schema))).format(self.format)
+            fresh = rows.load([staged[b] for b in known])
+            merged = upsert(self.read(latest, known), fresh, self.keys, on_duplicate="absent")
+            folders |= self._write(merged, latest.buckets)
+            for bucket in known:
+                self._remove(staged[bucket])
+        return self._record(label, latest.buckets, folders, latest.schema)
+
+    def start_from(self, other: SnapshotTable) -> None:
+        """Begin as the latest version of ``other``, sharing its files."""
+        latest = other.latest()
+        self._record(latest.label, latest.buckets, latest.folders, latest.schema)
+
+    # -- retention --------------------------------------------------------------
+
+    def _remove(self, folder: str) -> None:
+        if folder in self._written:
+            remove_own_folder(self.spark, folder)
+            self._written.discard(folder)
+
+    def keep_last(self, count: int) -> None:
+        """Give up all but the last ``count`` versions for good, and delete
+        the files that only they needed.
+
+        This object deletes only files that it wrote itself; ``unneeded``
+        lists the others."""
+        if count < 1:
+            raise ValueError("at least one version must stay")
+        versions = self.versions()
+        if len(versions) <= count:
+            return
+        kept = versions[-count:]
+        write_marker(self.spark, f"{self.root}/_oldest", str(kept[0].number))
+        needed = {folder for v in kept for folder in v.folders.values()}
+        for folder in {f for v in versions[:-count] for f in v.folders.values()} - needed:
+            self._remove(folder)
+
+    def unneeded(self) -> list[str]:
+        """Bucket folders below ``root`` that no readable version needs: those
+        of versions that another process wrote, and of runs that stopped."""
+        needed = {folder for v in self.versions() for folder in v.folders.values()}
+        commits = [f"{self.root}/{n}" for n in folder_names(self.spark, self.root) if n.startswith("commit=")]
+        found = [f"{c}/{n}" for c in commits for n in folder_names(self.spark, c) if n.startswith(f"{BUCKET}=")]
+        return sorted(set(found) - needed)

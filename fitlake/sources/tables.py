@@ -1,11 +1,11 @@
 """Reading and writing lake tables.
 
-Layers are plain Parquet folders registered in the session catalog.  A
-table that is rewritten from its own previous content (a merge) is written
-as a new snapshot folder and the catalog name is repointed afterwards:
-Spark cannot overwrite a folder it is reading.  This assumes one writer per
-table and is not an ACID commit; a reader holding the old location keeps
-reading the old snapshot, which stays intact.
+A table's folder holds one folder for each time it was written and a small
+marker that names the current one.  Writing never touches what readers have
+open: a result read earlier stays readable after any later job.  Superseded
+folders stay until an operator removes them (``superseded`` lists them).
+One writer per table is assumed.  Tables that grow by merges are kept by
+``fitlake.sources.snapshots``.
 
 File-system access goes through Hadoop's ``FileSystem`` so the same code
 works on HDFS, object stores and local disk.
@@ -13,7 +13,17 @@ works on HDFS, object stores and local disk.
 
 from __future__ import annotations
 
+import json
+import re
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fitlake.session import checkpoint_root
+
+CURRENT = "_current"
+ORDER = "__order"
 
 
 def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -22,25 +32,35 @@ def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, name_or_path: str, format: str = "parquet") -> DataFrame:
-    """A catalog table by name, or a folder by path."""
+    """A catalog table by name, or a folder by path: what ``overwrite_table``
+    wrote there last, or the folder's files as they are."""
     if "/" in name_or_path or ":" in name_or_path:
-        return spark.read.format(format).load(name_or_path)
+        current = read_marker(spark, f"{name_or_path}/{CURRENT}")
+        return spark.read.format(format).load(current or name_or_path)
     return spark.table(name_or_path)
 
 
 def overwrite_table(
     df: DataFrame, name: str | None, path: str, format: str = "parquet"
 ) -> DataFrame:
-    """Replace the rows and schema at ``path`` and register ``name`` for SQL.
-
-    Written in parallel, one file per task.  Returns the table read back.
-    """
-    writer = df.write.mode("overwrite").format(format)
+    """Replace the rows and schema of the table at ``path`` and register
+    ``name`` for SQL.
+
+    Written in parallel, one file per task, to a folder of its own; then the
+    marker and the name move there.  Returns the table read back."""
+    spark, folder = df.sparkSession, f"{path}/version={uuid.uuid4().hex}"
+    df.write.format(format).save(folder)
+    write_marker(spark, f"{path}/{CURRENT}", folder)
     if name:
-        writer.option("path", path).saveAsTable(name)
-        return df.sparkSession.table(name)
-    writer.save(path)
-    return df.sparkSession.read.format(format).load(path)
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.catalog.createTable(name, path=folder, source=format)
+    return spark.read.format(format).load(folder)
+
+
+def superseded(spark: SparkSession, path: str) -> list[str]:
+    """Folders that ``overwrite_table`` wrote at ``path`` before the current one."""
+    current = read_marker(spark, f"{path}/{CURRENT}")
+    return sorted(f"{path}/{n}" for n in folder_names(spark, path) if n.startswith("version=") and not (current or "").endswith(n))
 
 
 def export_files(df: DataFrame, path: str, num_files: int = 1) -> DataFrame:
@@ -49,11 +69,23 @@ def export_files(df: DataFrame, path: str, num_files: int = 1) -> DataFrame:
     place of ``-``.  Overwrite mode clears earlier exports at ``path``.
 
     Only this final hand-off is narrowed to ``num_files`` tasks; everything
-    upstream runs at full parallelism.  ``num_files`` partitions are made
-    by a round-robin repartition so each file has its share of rows (an
-    empty partition still writes a file with the schema)."""
+    upstream runs at full parallelism.  Spark writes no file for an empty
+    partition, so fewer rows than files (but for one file) raise an error and
+    leave the earlier export as it was."""
     out = df.toDF(*[c.replace("-", "_") for c in df.columns])
-    out.repartition(num_files).write.mode("overwrite").parquet(path)
+    if num_files > 1:
+        if len(out.limit(num_files).collect()) < num_files:
+            raise ValueError(f"{num_files} files asked for fewer rows")
+        # The first rows go to one file each, so that none stays empty.
+        checkpoint_root(df.sparkSession)
+        numbered = out.withColumn(ORDER, F.monotonically_increasing_id()).checkpoint()
+        first = {i: r[0] for i, r in enumerate(numbered.select(ORDER).orderBy(ORDER).limit(num_files).collect())}
+        known = F.create_map(*[x for i, place in first.items() for x in (F.lit(place).cast("long"), F.lit(i))])
+        part = F.coalesce(known[F.col(ORDER)], F.pmod(F.xxhash64(ORDER), F.lit(num_files))).cast("int")
+        dealt = numbered.withColumn("__part", part).repartitionById(num_files, F.col("__part")).drop("__part", ORDER)
+    else:
+        dealt = out.repartition(1)
+    dealt.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -77,6 +109,37 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath)) and bool(fs.getFileStatus(jpath).isDirectory())
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """The names directly below ``path``; none if it does not exist."""
+    fs, jpath = _fs(spark, path)
+    return [str(s.getPath().getName()) for s in fs.listStatus(jpath)] if fs.exists(jpath) else []
+
+
+def file_states(spark: SparkSession, path: str) -> list[str]:
+    """Path, length and change time of the file ``path``, or of each file in
+    the folder, as text.  A file that is replaced has another state; files
+    that Spark does not read (``_SUCCESS``) are left out."""
+    fs, jpath = _fs(spark, path)
+    listed = str(spark.sparkContext._jvm.org.apache.commons.lang3.ArrayUtils.toString(fs.listStatus(jpath)))
+    found = re.findall(r"path=([^;]*); isDirectory=\w+; (?:length=(\d+); )?.*?modification_time=(\d+);", listed)
+    return sorted("|".join(state) for state in found if state[0].rpartition("/")[2][:1] not in ("_", "."))
+
+
+def root_for_inputs(spark: SparkSession, root: str, paths: list[str], may_grow: bool = False) -> str:
+    """The folder below ``root`` for results over the files at ``paths``.
+
+    The same files give the same folder; once a file changes, later results
+    get a new one.  With ``may_grow``, further files keep the folder, for jobs
+    that go on where they stopped."""
+    now = sorted(state for path in paths for state in file_states(spark, path))
+    known = json.loads(read_marker(spark, f"{root}/_inputs") or '{"files": null, "generation": 0}')
+    same = known["files"] is not None and (set(known["files"]) <= set(now) if may_grow else known["files"] == now)
+    generation = known["generation"] + (not same)
+    if known["files"] != now:
+        write_marker(spark, f"{root}/_inputs", json.dumps({"files": now, "generation": generation}))
+    return f"{root}/inputs-{generation}"
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this process wrote earlier in the same run (callers
     pass only paths they created, never input or configured paths)."""
@@ -85,7 +148,7 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
         fs.delete(jpath, True)
 
 
-def _marker_versions(spark: SparkSession, path: str) -> list[int]:
+def marker_versions(spark: SparkSession, path: str) -> list[int]:
     fs, jdir = _fs(spark, path)
     if not fs.exists(jdir):
         return []
@@ -93,31 +156,36 @@ def _marker_versions(spark: SparkSession, path: str) -> list[int]:
     return sorted(int(n[2:]) for n in names if n.startswith("v=") and n[2:].isdigit())
 
 
-def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
-    """Record a new value for the marker ``path``.
+def write_marker(spark: SparkSession, path: str, text: str = "") -> int:
+    """Record a new value for the marker ``path``; returns its version.
 
     A marker is a folder of numbered versions; each write creates the next
     version file and never touches older ones, so a crash at any point
     leaves either the old or the new value readable (file creation is
     atomic on HDFS, local disks and object stores).  Creating a version
     that already exists fails, which exposes a second concurrent writer."""
-    versions = _marker_versions(spark, path)
+    versions = marker_versions(spark, path)
     fs, _ = _fs(spark, path)
     jvm = spark.sparkContext._jvm
-    target = jvm.org.apache.hadoop.fs.Path(f"{path}/v={(versions[-1] + 1) if versions else 0:012d}")
+    version = versions[-1] + 1 if versions else 0
+    target = jvm.org.apache.hadoop.fs.Path(f"{path}/v={version:012d}")
     stream = fs.create(target, False)
     stream.write(bytearray(text.encode("utf-8")))
     stream.close()
+    return version
 
 
-def read_marker(spark: SparkSession, path: str) -> str | None:
-    """The latest value of the marker ``path``, or None if never written."""
-    versions = _marker_versions(spark, path)
-    if not versions:
-        return None
+def read_marker(spark: SparkSession, path: str, version: int | None = None) -> str | None:
+    """The latest value of the marker ``path``, or that of one ``version``;
+    None if never written."""
+    if version is None:
+        versions = marker_versions(spark, path)
+        if not versions:
+            return None
+        version = versions[-1]
     fs, _ = _fs(spark, path)
     jvm = spark.sparkContext._jvm
-    stream = fs.open(jvm.org.apache.hadoop.fs.Path(f"{path}/v={versions[-1]:012d}"))
+    stream = fs.open(jvm.org.apache.hadoop.fs.Path(f"{path}/v={version:012d}"))
     out = jvm.java.io.ByteArrayOutputStream()
     jvm.org.apache.hadoop.io.IOUtils.copyBytes(stream, out, 4096, True)
     return bytes(out.toByteArray()).decode("utf-8")

@@ -8,6 +8,7 @@ import zipfile
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from fitlake.plans.pipeline import publish, read_warehouse
 from fitlake.sources.files import read_workbooks, workbook_rows
@@ -93,3 +94,20 @@ def test_unreadable_workbook_fails_naming_the_file(spark, scratch):
         handle.write(b"this is not a zip archive")  # made up for the test
     with pytest.raises(Exception, match="b_broken.xlsx"):
         read_workbooks(spark, scratch).collect()
+
+
+def test_only_arrays_of_objects_give_records(spark):
+    from fitlake.plans.payload_checks import payload_record_repeats_of, payload_schema_drift_of
+    from fitlake.sources.payloads import decode_records, quarantine
+
+    # Made-up response bodies.
+    bodies = [
+        (1, 1, 200, '[1, null, {"Ano": 1}]'), (2, 1, 200, '[{"Ano": 2014.0}, {"Ano": 2014}, {"Ano": "07"}]'),
+        (3, 1, 200, '[{"Marca": "x", "Marca": "y"}]'), (4, 1, 200, "[]"), (5, 2, 500, '[{"Ano": 1}]'), (6, 1, 200, '["a"'),
+    ]
+    payloads = spark.createDataFrame(bodies, "payload_id long, lote long, status_http int, corpo string").withColumn("url", F.lit("u"))
+    records = sorted((r.payload_id, r.ano or 0, r.marca) for r in decode_records(payloads, ["payload_id"]).collect())
+    assert records == [(2, 0, None), (2, 7, None), (2, 2014, None), (3, 0, "y")]
+    assert {r.payload_id: r.motivo for r in quarantine(payloads).collect()} == {1: "nao_lista", 5: "status", 6: "invalido"}
+    assert {r.lote: (r.registros, r.paginas_repetidas) for r in payload_record_repeats_of(payloads).collect()} == {1: (4, 1), 2: (0, 0)}
+    assert {r.chave: r.objetos for r in payload_schema_drift_of(payloads).collect()} == {"Ano": 4, "Marca": 1}
