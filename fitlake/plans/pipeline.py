@@ -169,28 +169,33 @@ def vehicles_lote_replay(
     root = root_for_inputs(spark, f"{lake}/replay", input_paths(source_dir, "fitment_feed"), may_grow=True)
     feed = inputs.feed(spark, source_dir)
     table = SnapshotTable(spark, "silver_vehicles_replay", f"{root}/vehicles", keep=2)
-    progress = f"{root}/_progress"
-    staged_path = f"{root}/staged"
-    per_run = latest_feed_rows(feed, ["lote"]).select(
+    merge_runs(feed, table, root, at)
+    current = table.current()
+    return vehicle_batch(feed.limit(0), at) if current is None else current
+
+
+def merge_runs(feed: DataFrame, table: SnapshotTable, root: str, at: datetime | None) -> None:
+    """Merge the sync runs of ``feed`` that the progress record below ``root``
+    does not have yet, one after another; each version is labelled with its
+    run."""
+    spark, progress, staged_path = feed.sparkSession, f"{root}/_progress", f"{root}/staged"
+    # Sync-run numbers are a short list (one per run), safe to collect.
+    present = sorted(r[0] for r in feed.select("lote").distinct().collect() if r[0] is not None)
+    done = read_marker(spark, progress)
+    if not present or (done is not None and int(done) >= present[-1]):
+        return
+    start = int(done) + 1 if done else present[0]
+    per_run = latest_feed_rows(feed.where(F.col("lote") >= start), ["lote"]).select(
         "lote", *VEHICLE_KEY, F.col("__best.fabricante").alias("fabricante")
     )
     per_run.write.mode("overwrite").partitionBy("lote").parquet(staged_path)
     staged = spark.read.parquet(staged_path)
-    # Sync-run numbers are a short list (one per run), safe to collect.
-    present = sorted(r[0] for r in feed.select("lote").distinct().collect() if r[0] is not None)
-    done = read_marker(spark, progress)
-    if present:
-        start = int(done) + 1 if done else present[0]
-        for lote in range(start, present[-1] + 1):
-            if lote in present:
-                rows = staged.where(F.col("lote") == lote).drop("lote")
-                batch = stamp(rows, at=at).withColumn("id", surrogate_key(VEHICLE_KEY)).select(*SILVER_VEHICLE_COLUMNS)
-                merge_into_vehicles(table, batch)
-            write_marker(spark, progress, str(lote))
-    current = table.current()
-    if current is None:
-        current = vehicle_batch(feed.limit(0), at)
-    return current
+    for lote in range(start, present[-1] + 1):
+        if lote in present:
+            rows = staged.where(F.col("lote") == lote).drop("lote")
+            batch = stamp(rows, at=at).withColumn("id", surrogate_key(VEHICLE_KEY)).select(*SILVER_VEHICLE_COLUMNS)
+            table.merge(batch, label=str(lote))
+        write_marker(spark, progress, str(lote))
 
 
 # -- gold -------------------------------------------------------------------------
