@@ -6,6 +6,7 @@ import math
 from datetime import datetime, timezone
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 RAW_TABLES = ["fitment_feed", "feed_payloads", "catalog_rows", "code_aliases"]
@@ -22,6 +23,8 @@ def duckdb_frame(sql: str, source_dir: str) -> pd.DataFrame:
 def _norm(value):
     if value is None:
         return None
+    if isinstance(value, (list, tuple, np.ndarray)):
+        return tuple(_norm(v) for v in value)
     if isinstance(value, float):
         if math.isnan(value):
             return None
