@@ -6,7 +6,9 @@ link's weight is how often the corpus links the same two ids.
 
 All tokens of a batch are flat Arrow and NumPy columns: cumulative sums give
 each token's end, a hash join on the ends finds the links, and a grouped
-count of them goes to Spark, which adds up the counts of all batches.
+count of them goes to Spark, which adds up the counts of all batches.  Texts
+are encoded once; each document's links are kept compressed until the counts
+are known.
 
 Of two linked tokens the shorter is how the longer one ends.  So there are
 never many more pairs than the tokens of both vocabularies have bytes, however
@@ -22,8 +24,10 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.functions import arrow_udf
 from tokenizers import Tokenizer
 
 from fitlake.llm.common import in_small_batches, stored
@@ -36,10 +40,10 @@ TOKENS = 300_000
 #: Different pairs that a task holds before it hands their counts on.
 PAIRS = 2_000_000
 
-ROWS = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string, groups string"
-_ROWS = pa.schema([
-    ("doc_id", pa.int64()), *((c, pa.int64()) for c in ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")),
-    ("groups_sha256", pa.string()), ("groups", pa.large_string()),
+LINKED = "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, groups string, links binary"
+_LINKED = pa.schema([
+    ("doc_id", pa.int64()), *((c, pa.int64()) for c in ("n_a", "n_b", "n_groups", "n_links")),
+    ("groups_sha256", pa.string()), ("groups", pa.large_string()), ("links", pa.binary()),
 ])
 
 
@@ -73,9 +77,21 @@ class Aligned(NamedTuple):
     a_ends: np.ndarray
     b_ends: np.ndarray
 
-    def pairs(self) -> np.ndarray:
-        """The two ids of each link in one number."""
-        return self.a.values[self.a_ends].astype(np.int64) << 32 | self.b.values[self.b_ends]
+    def links(self, start: int, end: int) -> bytes:
+        """The ids of some links, compressed: those of a, then those of b."""
+        ids = self.a.values[self.a_ends[start:end]], self.b.values[self.b_ends[start:end]]
+        kind = "<u2" if all(i.max(initial=0) < 1 << 16 for i in ids) else "<u4"
+        return kind.encode() + zstandard.compress(np.concatenate(ids).astype(kind).tobytes(), 1)
+
+
+def pairs_of(links: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The two ids of each link in one number, and where each document's
+    links start."""
+    found = []
+    for held in links:
+        a, b = np.frombuffer(zstandard.decompress(held[3:]), held[:3].decode()).reshape(2, -1).astype(np.int64)
+        found.append(a << 32 | b)
+    return np.concatenate([np.zeros(0, np.int64), *found]), offsets_of(np.array([len(f) for f in found], np.int64))
 
 
 class Aligner:
@@ -196,30 +212,51 @@ def _files(tokenizer_file: str, model_file: str) -> tuple[str, bytes]:
         return f.read(), g.read()
 
 
-def count_links(docs: DataFrame, tokenizer_file: str, model_file: str) -> DataFrame:
-    """How many links of all ``docs`` hold each pair of ids: a_id, b_id,
-    count, and ``best`` (no other partner of the b id has more)."""
+def link_documents(docs: DataFrame, tokenizer_file: str, model_file: str, keep_groups: bool = False) -> DataFrame:
+    """For each document the number of tokens of either tokenizer, of groups
+    and links, the groups' SHA-256 (with ``keep_groups`` the groups too) and
+    its links, compressed."""
     tokenizer, model = _files(tokenizer_file, model_file)
 
+    def link(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        aligner, write = _built(tokenizer, model)
+        for batch in batches:
+            at = 0
+            for found in aligner(batch["text"]):
+                n = len(found.a.offsets) - 1
+                # Links before each text's first one.
+                edges = np.searchsorted(found.a_ends, found.a.offsets)
+                groups = write(found)
+                digests = [hashlib.sha256(g).hexdigest() if g else "" for g in groups]
+                numbers = [np.diff(x) for x in (found.a.offsets, found.b.offsets, edges, edges)]
+                texts = pa.array([g.decode() for g in groups] if keep_groups else [None] * n, pa.large_string())
+                links = pa.array([found.links(s, e) for s, e in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True)], pa.binary())
+                ids = batch["doc_id"].slice(at, n)
+                yield pa.record_batch([ids, *map(pa.array, numbers), pa.array(digests, pa.string()), texts, links], schema=_LINKED)
+                at += n
+
+    return in_small_batches(docs).select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(link, LINKED)
+
+
+def count_links(linked: DataFrame) -> DataFrame:
+    """How many links of all documents hold each pair of ids: pair, count,
+    and ``best`` (no other partner of the b id has more)."""
+
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        align, _ = _built(tokenizer, model)
         held = pa.table({"pair": pa.array([], pa.int64()), "n": pa.array([], pa.int64())})
         for batch in batches:
-            for found in align(batch["text"]):
-                new = pa.table({"pair": found.pairs()}).group_by("pair", use_threads=False).aggregate([([], "count_all")])
-                held = pa.concat_tables([held, new.rename_columns(["pair", "n"])])
-                if len(held) > PAIRS:
-                    held = _added(held)
-                    if 2 * len(held) > PAIRS:
-                        yield from held.to_batches()
-                        held = held.slice(0, 0)
+            new = pa.table({"pair": pairs_of(batch["links"].to_pylist())[0]}).group_by("pair", use_threads=False).aggregate([([], "count_all")])
+            held = pa.concat_tables([held, new.rename_columns(["pair", "n"])])
+            if len(held) > PAIRS:
+                held = _added(held)
+                if 2 * len(held) > PAIRS:
+                    yield from held.to_batches()
+                    held = held.slice(0, 0)
         yield from _added(held).to_batches()
 
-    partial = in_small_batches(docs).select("text").mapInArrow(count, "pair long, n long")
-    counts = partial.groupBy("pair").agg(F.sum("n").alias("count")).select(
-        F.shiftright("pair", 32).cast("int").alias("a_id"), F.col("pair").bitwiseAND(0xFFFFFFFF).cast("int").alias("b_id"), "count"
-    )
-    highest = F.max("count").over(Window.partitionBy("b_id"))
+    partial = linked.select("links").mapInArrow(count, "pair long, n long")
+    counts = partial.groupBy("pair").agg(F.sum("n").alias("count"))
+    highest = F.max("count").over(Window.partitionBy(F.col("pair").bitwiseAND(0xFFFFFFFF)))
     return counts.withColumn("best", F.col("count") == highest)
 
 
@@ -236,28 +273,20 @@ def align_documents(docs: DataFrame, tokenizer_file: str, model_file: str, keep_
     Texts that are NULL or empty, or that the tokens do not give back byte by
     byte, have no tokens: zeros and empty texts.  Rows that repeat a doc_id
     are aligned each and all counted; no documents give no rows."""
-    tokenizer, model = _files(tokenizer_file, model_file)
-    counts = stored(count_links(docs, tokenizer_file, model_file)).toArrow()
-    pair = counts["a_id"].to_numpy().astype(np.int64) << 32 | counts["b_id"].to_numpy()
-    known = docs.sparkSession.sparkContext.broadcast((pair, counts["count"].to_numpy(), counts["best"].to_numpy(zero_copy_only=False)))
-
-    def align(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (aligner, write), (pairs, count, best) = _built(tokenizer, model), known.value
-        value_set = pa.array(pairs)
-        for batch in batches:
-            at = 0
-            for found in aligner(batch["text"]):
-                n = len(found.a.offsets) - 1
-                places = pc.index_in(pa.array(found.pairs()), value_set=value_set).to_numpy()
-                # Links before each text's first one.
-                links = np.searchsorted(found.a_ends, found.a.offsets)
-                best_before, count_before = (np.concatenate([[0], np.cumsum(x[places], dtype=np.int64)])[links] for x in (best, count))
-                groups = write(found)
-                digests = [hashlib.sha256(g).hexdigest() if g else "" for g in groups]
-                numbers = [np.diff(x) for x in (found.a.offsets, found.b.offsets, links, links, best_before, count_before)]
-                texts = pa.array([g.decode() for g in groups] if keep_groups else [None] * n, pa.large_string())
-                yield pa.record_batch([batch["doc_id"].slice(at, n), *map(pa.array, numbers), pa.array(digests, pa.string()), texts], schema=_ROWS)
-                at += n
-
-    rows = in_small_batches(docs).select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(align, ROWS)
-    return rows if keep_groups else rows.drop("groups")
+    linked = stored(link_documents(docs, tokenizer_file, model_file, keep_groups))
+    counts = stored(count_links(linked)).toArrow()
+    columns = (counts[c].to_numpy() for c in ("pair", "count", "best"))
+    known = docs.sparkSession.sparkContext.broadcast(tuple(columns))
+
+    @arrow_udf("struct<n_best:long,count_sum:long>")
+    def weigh(links: pa.Array) -> pa.Array:
+        pairs, count, best = known.value
+        found, edges = pairs_of(links.to_pylist())
+        places = pc.index_in(pa.array(found), value_set=pa.array(pairs)).to_numpy()
+        sums = [np.diff(np.concatenate([[0], np.cumsum(x[places], dtype=np.int64)])[edges]) for x in (best, count)]
+        return pa.StructArray.from_arrays([pa.array(x) for x in sums], ["n_best", "count_sum"])
+
+    weighed = linked.withColumn("__sums", weigh("links"))
+    return weighed.select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "__sums.n_best", "__sums.count_sum", "groups_sha256", *(["groups"] if keep_groups else [])
+    )
