@@ -54,7 +54,7 @@ def overwrite_table(
     if name:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
         spark.catalog.createTable(name, path=folder, source=format)
-    return spark.read.format(format).load(folder)
+    return spark.read.schema(df.schema).format(format).load(folder)
 
 
 def superseded(spark: SparkSession, path: str) -> list[str]:
