@@ -4,7 +4,8 @@ In each pass every vector gets a key: the signs of its projections on fresh
 random directions, one bit after another.  Vectors are sorted by that key,
 so those that point the same way tend to lie close together, and each is
 compared with a fixed number of followers.  Links found in any pass are
-joined into components.
+joined into components.  Equal vectors are reduced to one beforehand, since
+copies would fill the windows.
 
 The number of passes follows from the number of vectors that are compared
 with one another: enough that a pair just at the threshold shares, in one of
@@ -91,10 +92,17 @@ def near_vector_groups(
     count once and all get its result; a row without a vec_id is kept."""
     plain = vectors.select("vec_id", "embedding", "label")
     usable = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("embedding", lambda x: x != 0)
-    valid = stored(
-        plain.where(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & usable).distinct()
+    named = (
+        plain.where(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & usable)
         .select("vec_id", F.xxhash64("label", F.size("embedding")).alias("space"), F.size("embedding").alias("size"), "embedding")
+        .withColumn("content", F.xxhash64("space", "embedding"))
     )
+    owners = stored(named.select("vec_id", "content").distinct())
+    copies = owners.groupBy("content").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
+    # The row of the smallest vec_id stands for all copies.
+    valid = stored(named.join(copies, ["content", "vec_id"]).dropDuplicates(["content", "vec_id"]))
+    firsts = small_side(stored(valid.where("copies > 1").select("content", F.col("vec_id").alias("first"))))
+    same = owners.join(firsts, "content").where("vec_id != first").select(F.col("vec_id").alias("a"), F.col("first").alias("b"))
     largest = valid.groupBy("space").count().agg(F.max("count")).first()[0] or 0
     passes = passes_needed(largest, threshold, window, recall)
 
@@ -108,7 +116,7 @@ def near_vector_groups(
                 yield part.append_column("keys", pa.array(list(keys), pa.list_(pa.int64())))
 
     kind = valid.schema["embedding"].dataType.simpleString()
-    projected = valid.mapInArrow(project, f"vec_id long, space long, size int, embedding {kind}, keys array<long>")
+    projected = valid.select("vec_id", "space", "size", "embedding").mapInArrow(project, f"vec_id long, space long, size int, embedding {kind}, keys array<long>")
     by_key = ["round", "space", "key"]
     ordered = stored(
         projected.select("*", F.posexplode("keys").alias("round", "key")).drop("keys").repartitionByRange(*by_key)
@@ -143,20 +151,21 @@ def near_vector_groups(
         return pa.table({"a": ids[moved], "b": ids[root[moved]]})
 
     links = blocks.groupBy("block").applyInArrow(compare, "a long, b long")
-    groups = stored(connected_components(links, "a", "b"))
+    groups = stored(connected_components(links.unionByName(same), "a", "b"))
 
-    sized = stored(groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks")))
-    members = valid.join(groups.withColumnRenamed("node", "vec_id"), "vec_id").join(small_side(sized), "component")
+    grouped = valid.join(groups.withColumnRenamed("node", "vec_id"), "vec_id")
+    sized = stored(grouped.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks")))
+    members = grouped.join(small_side(sized), "component")
     shared = max(1, groups.count() // BLOCK)
     own = F.pmod(F.xxhash64("vec_id"), F.col("blocks"))
     dealt = members.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).select(
         F.when(F.col("blocks") > 1, F.col("component")).otherwise(F.pmod(F.xxhash64("component"), F.lit(shared))).alias("g"),
         F.when(F.col("blocks") > 1, F.least("own", "other")).otherwise(-1).alias("i"), F.greatest("own", "other").alias("j"),
-        "own", "component", "space", "size", "vec_id", "embedding",
+        "own", "component", "space", "size", "vec_id", "content", "copies", "embedding",
     )
 
     def count(table: pa.Table) -> pa.Table:
-        mine, component, space, ids = (table.column(c).to_numpy() for c in ("own", "component", "space", "vec_id"))
+        mine, component, space, ids, copies = (table.column(c).to_numpy() for c in ("own", "component", "space", "vec_id", "copies"))
         links = np.zeros(len(ids), dtype=np.int64)
         apart = mine.min() != mine.max()
         for rows in _lengths(table):
@@ -167,10 +176,12 @@ def near_vector_groups(
                 near &= ids[some, None] != ids[rows]
                 if apart:
                     near &= mine[some, None] != mine[rows]
-                links[some] = near.sum(axis=1)
-        return pa.table({"vec_id": ids, "n_links": links})
+                links[some] = near @ copies[rows]
+        return pa.table({"content": table.column("content"), "n_links": links})
 
-    counted = dealt.groupBy("g", "i", "j").applyInArrow(count, "vec_id long, n_links long").groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
+    others = dealt.groupBy("g", "i", "j").applyInArrow(count, "content long, n_links long").groupBy("content").agg(F.sum("n_links").alias("n_links"))
+    each = stored(others.join(valid.select("content", "copies"), "content").select("content", (F.col("n_links") + F.col("copies") - 1).alias("n_links")))
+    counted = owners.join(small_side(each), "content").groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
     result = stored(counted.join(groups.withColumnRenamed("node", "vec_id"), "vec_id"))
     linkable = F.col("label").isNotNull() & F.coalesce(usable, F.lit(False))
     mine = F.when(linkable, F.col("component"))
