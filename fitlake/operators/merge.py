@@ -65,6 +65,12 @@ def dedupe_source(
     return latest_per_key(source, keys, order_by)
 
 
+def without_keys(target: DataFrame, gone: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of ``target`` whose key no row of ``gone`` has."""
+    present = _key_set(gone, keys)
+    return target.join(present, _null_safe_on(target, present, keys), "left_anti")
+
+
 def upsert(
     target: DataFrame | None,
     source: DataFrame,
@@ -99,6 +105,4 @@ def upsert(
         # Every kept key is in the source, and the source wins: the new
         # snapshot is the (de-duplicated) source itself.
         return src
-    present = _key_set(src, keys)
-    kept = target.join(present, _null_safe_on(target, present, keys), "left_anti")
-    return kept.unionByName(src)
+    return without_keys(target, src, keys).unionByName(src)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fitlake.operators.merge import upsert
+from fitlake.operators.merge import upsert, without_keys
 from fitlake.sources.tables import folder_names, marker_versions, read_marker, remove_own_folder, write_marker
 
 BUCKET = "key_bucket"
@@ -37,7 +37,8 @@ class Version(NamedTuple):
 
 
 class SnapshotTable:
-    """A table at ``root``, one row per ``keys``.
+    """A table at ``root``, one row per ``keys`` if it is merged into.
+    ``name`` (None: no name) gives the latest version's rows in SQL.
 
     ``buckets`` counts for a new table (default: the session's shuffle
     partitions, so that a bucket is about one task's work).  ``keep`` removes
@@ -45,7 +46,7 @@ class SnapshotTable:
     them."""
 
     def __init__(
-        self, spark: SparkSession, name: str, root: str, format: str = "parquet", keys: Sequence[str] = ("id",),
+        self, spark: SparkSession, name: str | None, root: str, format: str = "parquet", keys: Sequence[str] = ("id",),
         buckets: int | None = None, keep: int | None = None,
     ):
         self.spark, self.name, self.root, self.format, self.keys = spark, name, root.rstrip("/"), format, list(keys)
@@ -55,17 +56,17 @@ class SnapshotTable:
 
     # -- reading ---------------------------------------------------------------
 
-    def _version(self, number: int) -> Version:
+    def version(self, number: int) -> Version:
         return Version(number, **json.loads(read_marker(self.spark, f"{self.root}/_versions", number)))
 
     def versions(self) -> list[Version]:
         """The readable versions, oldest first."""
         oldest = int(read_marker(self.spark, f"{self.root}/_oldest") or 0)
-        return [self._version(n) for n in marker_versions(self.spark, f"{self.root}/_versions") if n >= oldest]
+        return [self.version(n) for n in marker_versions(self.spark, f"{self.root}/_versions") if n >= oldest]
 
     def latest(self) -> Version | None:
         numbers = marker_versions(self.spark, f"{self.root}/_versions")
-        return self._version(numbers[-1]) if numbers else None
+        return self.version(numbers[-1]) if numbers else None
 
     def read(self, version: Version, buckets: Sequence[str] | None = None) -> DataFrame:
         """The rows of ``version``, or those in some of its buckets."""
@@ -106,7 +107,8 @@ class SnapshotTable:
         if self.keep:
             self.keep_last(self.keep)
         rows = self.read(Version(number, **content))
-        rows.createOrReplaceTempView(self.name)
+        if self.name:
+            rows.createOrReplaceTempView(self.name)
         return rows
 
     def commit(self, df: DataFrame, label: str | None = None) -> DataFrame:
@@ -132,6 +134,23 @@ class SnapshotTable:
                 self._remove(staged[bucket])
         return self._record(label, latest.buckets, folders, latest.schema)
 
+    def replace(self, base: Version, gone: DataFrame, rows: DataFrame, label: str | None = None) -> Version:
+        """A new version: ``base`` without the rows whose key is in ``gone``
+        (the key columns), and with ``rows``.  Several rows may share a key.
+        Only buckets that a row of either falls into are written; rows that
+        stay there keep their content."""
+        schema = StructType.fromJson(json.loads(base.schema))
+        number = F.pmod(F.xxhash64(*self.keys), F.lit(base.buckets)).cast("int").cast("string")
+        both = gone.select(number.alias("b")).unionByName(rows.select(number.alias("b"))).distinct()
+        # At most one value per bucket.
+        touched = {r.b for r in both.collect()}
+        folders = {b: folder for b, folder in base.folders.items() if b not in touched}
+        if touched:
+            kept = without_keys(self.read(base, sorted(touched)), gone, self.keys)
+            folders |= self._write(kept.unionByName(rows.select(*schema.names)), base.buckets)
+        self._record(label, base.buckets, folders, base.schema)
+        return self.latest()
+
     def start_from(self, other: SnapshotTable) -> None:
         """Begin as the latest version of ``other``, sharing its files."""
         latest = other.latest()
