@@ -13,11 +13,15 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 
+def gold_views() -> str:
+    """The shared definitions: a WITH list that lacks its SELECT."""
+    return (_HERE / "gold_views.sql").read_text(encoding="utf-8")
+
+
 def reference_sql(name: str) -> str:
     """The full reference query for job ``name``."""
-    prelude = (_HERE / "gold_views.sql").read_text(encoding="utf-8")
     body = (_HERE / f"{name}.sql").read_text(encoding="utf-8")
-    return f"{prelude}\n{body}"
+    return f"{gold_views()}\n{body}"
 
 
 def available() -> list[str]:
