@@ -226,12 +226,16 @@ def near_text_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
 
 def keep_first_of_near_texts(docs: DataFrame, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each near-duplicate group, the one with
-    the smallest doc_id; rows that repeat that doc_id are reduced to one.
-    Columns stay as they are."""
-    groups = near_text_groups(docs, percent)
-    dropped = stored(groups.where("not kept").select("doc_id").distinct())
-    repeated = stored(groups.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1 and doc_id is not null").select("doc_id"))
-    rest = docs.join(small_side(dropped), "doc_id", "left_anti")
-    again = small_side(repeated)
-    once = rest.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return rest.join(again, "doc_id", "left_anti").unionByName(once).select(*docs.columns)
+    the smallest doc_id.  Columns stay as they are.
+
+    Rows that repeat a doc_id and its text are reduced to one.  Rows that
+    share a doc_id but not the text are documents of their own: none is lost
+    unless its own text is a near copy."""
+    again = stored(docs.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1 and doc_id is not null").select("doc_id", F.lit(True).alias("__again")))
+    own_row = F.when(F.col("__again"), F.xxhash64("doc_id", "text")).otherwise(F.col("doc_id").cast("long"))
+    marked = docs.join(small_side(again), "doc_id", "left").withColumn("__row", own_row)
+    groups = near_text_groups(marked.select(F.col("__row").alias("doc_id"), "text"), percent)
+    dropped = stored(groups.where("not kept").select(F.col("doc_id").alias("__row")).distinct())
+    rest = marked.join(small_side(dropped), "__row", "left_anti")
+    once = rest.where("__again").dropDuplicates(["__row"])
+    return rest.where("__again is null").unionByName(once).select(*docs.columns)
