@@ -32,6 +32,21 @@ def test_small_merges_leave_other_buckets_alone(spark, table):
     assert table.current().where("id is null").collect() == [(None, "again")] and table.current().count() == 102
 
 
+def test_merges_into_a_large_bucket_write_only_their_rows(spark, scratch):
+    table = SnapshotTable(spark, None, f"{scratch}/large", buckets=1)
+    table.commit(spark.range(100_000).selectExpr("cast(id as string) as id", "'old' as v"))
+    (first,) = table.latest().folders["0"]
+    table.merge(batch(spark, "7", "8", None))
+    table.merge(batch(spark, "7", None, "x", v="newer"))
+    assert table.latest().folders["0"][0] == first and len(table.latest().folders["0"]) == 3
+    changed = {(r.id, r.v) for r in table.current().where("v != 'old'").collect()}
+    assert changed == {("7", "newer"), ("8", "new"), (None, "newer"), ("x", "newer")}
+    assert table.current().count() == 100_002
+    table.merge(spark.range(90_000).selectExpr("cast(id as string) as id", "'last' as v"))
+    assert len(table.latest().folders["0"]) == 1 and table.current().where("v = 'last'").count() == 90_000
+    assert table.current().count() == 100_002
+
+
 def test_a_failed_merge_keeps_the_table(spark, table):
     opened = table.current()
     broken = batch(spark, "7", "8").withColumn("v", F.raise_error(F.lit("broken")).cast("string"))

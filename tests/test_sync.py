@@ -53,6 +53,15 @@ def test_stopped_replay_goes_on_where_it_stopped(spark, few_runs, scratch, monke
     assert rows(pipeline.vehicles_lote_replay(spark, few_runs, lake=scratch)) == rows(vehicle_batch(feed))
 
 
+def test_a_replay_merges_only_what_a_run_changes(spark):
+    runs = [(1, "a"), (2, "a"), (4, "b"), (5, None), (6, None), (7, "b")]
+    per_run = spark.createDataFrame(
+        [(lote, 2020, None, "C", "m", "n", maker) for lote, maker in runs],
+        "lote long, ano long, complemento string, codigo_fabricante string, marca string, modelo string, fabricante string",
+    )
+    assert sorted(r.lote for r in pipeline.without_repeats(per_run).collect()) == [1, 4, 5, 7]
+
+
 def test_change_log_turns_gold_before_into_gold_after(spark, few_runs, scratch):
     changes = sync.warehouse_change_log(spark, few_runs, lake=scratch)
     logged = rows(changes)
