@@ -109,3 +109,26 @@ def test_exports_hold_exactly_the_files_asked_for(spark, scratch):
     with pytest.raises(ValueError):
         export_files(spark.range(2), f"{scratch}/e", 5)
     assert spark.read.parquet(f"{scratch}/e").count() == 2
+
+
+def test_replacing_rows_writes_only_what_goes_and_comes(spark, scratch):
+    table = SnapshotTable(spark, None, f"{scratch}/replaced", keys=["id"], buckets=0)
+    table.commit(spark.range(50_000).selectExpr("cast(id % 40000 as string) as id", "'old' as v"))
+    (first,) = table.latest().folders["0"]
+    gone = spark.createDataFrame([("7",), ("8",), ("none",)], "id string")
+    table.replace(table.latest(), gone, batch(spark, "7", "7", "9", None))
+    table.replace(table.latest(), batch(spark, None).select("id"), batch(spark, "9", v="newer"))
+    assert table.latest().folders["0"][0] == first and len(table.latest().folders["0"]) == 3
+    few = sorted((r.id, r.v) for r in table.current().where("id is null or id in ('7', '8', '9', 'none')").collect())
+    assert few == [("7", "new"), ("7", "new"), ("9", "new"), ("9", "newer"), ("9", "old"), ("9", "old")]
+    assert table.current().count() == 50_000 - 4 + 4
+
+
+def test_rows_dealt_by_key_columns_are_not_shuffled_again(spark, scratch):
+    table = SnapshotTable(spark, None, f"{scratch}/dealt", keys=["a", "b"], buckets=4)
+    rows = spark.range(1000).selectExpr("cast(id % 50 as string) as a", "id as b")
+    table.commit(rows.repartition(4, "a"), dealt_by=["a"])
+    files = [f for f in table.current().inputFiles()]
+    assert len(files) == len(table.latest().folders) == 4
+    table.merge(spark.createDataFrame([("7", 7), ("x", 1)], "a string, b bigint"))
+    assert table.current().count() == 1001
