@@ -11,7 +11,7 @@ from fitlake.functions.keys import plain_concatenation
 from fitlake.functions.numbers import strip_edges
 from fitlake.functions.text import normal_spacing_col
 from fitlake.plans import inputs
-from fitlake.plans.layers import VEHICLE_KEY, exploded_feed, latest_feed_rows, vehicle_batch
+from fitlake.plans.layers import VEHICLE_KEY, by_vehicle, exploded_feed, latest_feed_rows, vehicle_batch
 
 FEED_COLUMNS = ["lote", "coletado_em", "ano", "codigo_fabricante", "complemento", "fabricante", "marca", "modelo"]
 PROFILED = ["ano", "codigo_fabricante", "complemento", "fabricante", "marca", "modelo"]
@@ -160,9 +160,10 @@ def batch_duplicate_keys_of(feed: DataFrame) -> DataFrame:
     token counts), with the distinct manufacturers among them.
 
     Rows are first counted per (run, unsplit record, manufacturer), so the
-    explode multiplies the reduced rows, not every repeated row."""
+    explode multiplies the reduced rows, not every repeated row.  The feed is
+    shuffled once, by vehicle, for all groupings."""
     per_record = (
-        feed.where(F.col("complemento").isNotNull())
+        by_vehicle(feed.where(F.col("complemento").isNotNull()))
         .groupBy("lote", *VEHICLE_KEY, "fabricante")
         .agg(F.count(F.lit(1)).alias("__n"))
     )

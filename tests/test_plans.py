@@ -4,7 +4,7 @@ skew-splittable and top-k does not sort globally."""
 
 from __future__ import annotations
 
-from fitlake.plans import inputs, reports
+from fitlake.plans import feed_checks, inputs, reports
 from fitlake.plans.layers import gold, silver_alias, silver_products, vehicle_batch
 
 
@@ -70,3 +70,10 @@ def test_hot_oem_code_is_split_by_adaptive_execution(spark, mid_dir):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_feed_checks_shuffle_the_feed_once(spark, small_dir):
+    feed = inputs.feed(spark, small_dir)
+    for check in (feed_checks.batch_duplicate_keys_of, feed_checks.vehicle_key_history_of, feed_checks.vehicle_batch):
+        plan = plan_of(check(feed))
+        assert plan.count("Exchange hashpartitioning") == 1, plan
