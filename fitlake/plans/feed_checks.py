@@ -57,7 +57,7 @@ def feed_run_summary_of(feed: DataFrame) -> DataFrame:
         F.max("coletado_em").alias("fim"),
     )
     keys = (
-        exploded_feed(feed).select("lote", *VEHICLE_KEY).distinct()
+        exploded_feed(by_vehicle(feed.select("lote", *VEHICLE_KEY)).distinct()).distinct()
         .groupBy("lote").agg(F.count(F.lit(1)).alias("chaves"))
     )
     joined = base.join(keys, "lote", "left")
