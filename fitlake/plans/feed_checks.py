@@ -100,27 +100,29 @@ def feed_lote_diff_of(feed: DataFrame) -> DataFrame:
     """Vehicle keys added, removed and changed between consecutive runs.
 
     Each run's keys are reduced to one value (manufacturer of the latest
-    row) and shifted by one run; a full outer join on (run, key) then
-    compares run k with run k-1.  Keys compare NULL-safely on their own
-    columns, so no per-row key hash is computed."""
+    row).  All runs of a key lie in one task then, so its runs are compared
+    with the ones before and after without another shuffle.  Keys compare
+    NULL-safely on their own columns, so no per-row key hash is computed."""
     per_run = latest_feed_rows(feed, ["lote"]).select("lote", *VEHICLE_KEY, F.col("__best.fabricante").alias("fabricante"))
-    cur = per_run.select(
-        "lote", *VEHICLE_KEY, F.col("fabricante").alias("__now"), F.lit(True).alias("__in_now")
+    runs_of_key = Window.partitionBy(*VEHICLE_KEY).orderBy("lote")
+    seen = per_run.select(
+        "lote", F.lag("lote").over(runs_of_key).eqNullSafe(F.col("lote") - 1).alias("__before"),
+        F.lead("lote").over(runs_of_key).eqNullSafe(F.col("lote") + 1).alias("__after"),
+        F.lag("fabricante").over(runs_of_key).eqNullSafe(F.col("fabricante")).alias("__same"),
     )
-    prev = per_run.select(
-        (F.col("lote") + 1).alias("__lote"), *[F.col(k).alias(f"__{k}") for k in VEHICLE_KEY],
-        F.col("fabricante").alias("__before"), F.lit(True).alias("__in_before"),
-    )
-    same_key = cur["lote"] == prev["__lote"]
-    for k in VEHICLE_KEY:
-        same_key = same_key & cur[k].eqNullSafe(prev[f"__{k}"])
     lotes = feed.select("lote").distinct()
     bounds = lotes.agg(F.min("lote").alias("lo"), F.max("lote").alias("hi"))
-    both = cur.join(prev, same_key, "full_outer").withColumn("lote", F.coalesce("lote", "__lote"))
-    counted = both.groupBy("lote").agg(
-        F.count(F.when(F.col("__in_now") & F.col("__in_before").isNull(), 1)).alias("adicionadas"),
-        F.count(F.when(F.col("__in_before") & F.col("__in_now").isNull(), 1)).alias("removidas"),
-        F.count(F.when(F.col("__in_now") & F.col("__in_before") & ~F.col("__now").eqNullSafe(F.col("__before")), 1)).alias("alteradas"),
+    per_lote = seen.where(F.col("lote").isNotNull()).groupBy("lote").agg(
+        F.count(F.when(~F.col("__before"), 1)).alias("adicionadas"),
+        F.count(F.when(~F.col("__after"), 1)).alias("__last"),
+        F.count(F.when(F.col("__before") & ~F.col("__same"), 1)).alias("alteradas"),
+    )
+    # Keys that do not go on after a run are missing from the next one.
+    nothing = F.lit(0).cast("bigint")
+    here = F.struct("lote", "adicionadas", nothing.alias("removidas"), "alteradas")
+    following = F.struct((F.col("lote") + 1).alias("lote"), nothing.alias("adicionadas"), F.col("__last").alias("removidas"), nothing.alias("alteradas"))
+    counted = per_lote.select(F.inline(F.array(here, following))).groupBy("lote").agg(
+        *[F.sum(c).alias(c) for c in ("adicionadas", "removidas", "alteradas")]
     )
     window = F.sequence(F.col("lo") + 1, F.col("hi"))
     runs = bounds.where(F.col("hi") > F.col("lo")).select(F.explode(window).alias("lote"))

@@ -77,3 +77,13 @@ def test_feed_checks_shuffle_the_feed_once(spark, small_dir):
     for check in (feed_checks.batch_duplicate_keys_of, feed_checks.vehicle_key_history_of, feed_checks.vehicle_batch):
         plan = plan_of(check(feed))
         assert plan.count("Exchange hashpartitioning") == 1, plan
+
+
+def test_lote_diff_counts_gaps_and_missing_makers(spark):
+    # Made up for the test: A pauses in run 2, B loses its manufacturer, run 3 sends no row, C comes last.
+    sent = [(1, "A", "x"), (1, "B", "x"), (2, "B", None), (4, "A", "x"), (4, "B", None), (5, "A", "y"), (5, "B", None), (5, "C", None)]
+    columns = "lote bigint, coletado_em timestamp, ano bigint, codigo_fabricante string, complemento string, fabricante string, marca string, modelo string"
+    feed = spark.createDataFrame([(lote, None, None, code, "t", maker, None, None) for lote, code, maker in sent], columns)
+    got = {(r.lote, r.mudanca): r.chaves for r in feed_checks.feed_lote_diff_of(feed).collect()}
+    want = {2: (0, 1, 1), 3: (0, 1, 0), 4: (2, 0, 0), 5: (1, 0, 1)}
+    assert got == {(lote, what): n for lote, counts in want.items() for what, n in zip(("added", "removed", "changed"), counts)}
