@@ -9,12 +9,14 @@ from hypothesis import strategies as st
 from fitlake.functions.keys import surrogate_key
 from fitlake.functions.numbers import parse_decimal, round_half_away
 from fitlake.functions.text import slugify
+from fitlake.operators import joins
 from fitlake.operators.aggregates import latest_per_key, top_k_with_ties
 from fitlake.operators.columns import slug_columns
 from fitlake.operators.graph import connected_components
 from fitlake.operators.joins import attach_matches
 from fitlake.operators.merge import DuplicateKeyError, upsert
 from fitlake.operators.reshape import explode_delimited, pivot_attributes
+from fitlake.sources.tables import tasks_for
 from fitlake.streaming.feed_streams import file_stream
 
 
@@ -135,6 +137,22 @@ def test_latest_per_key_breaks_ties_on_other_columns(spark):
     assert _rows(latest_per_key(df, ["k"], ["o"])) == [("k", 1, "b")]
 
 
+def test_large_tables_are_shared_by_more_tasks(spark, scratch, monkeypatch):
+    spark.range(1000).selectExpr("id % 10 as code2", "id").write.parquet(f"{scratch}/a b")
+    right, left = spark.read.parquet(f"{scratch}/a b"), spark.range(20).withColumnRenamed("id", "code")
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert tasks_for(right) == usual
+    assert tasks_for(right, bytes_a_task=100) > usual and tasks_for(right, bytes_a_task=100) % usual == 0
+    monkeypatch.setattr(joins, "tasks_for", lambda df: 7 * usual)
+    got = attach_matches(left, right, "code", "code2")
+    assert got.count() == 1010
+    assert "hashpartitioning(__rk" in plan_text(got) and f", {7 * usual})" in plan_text(got)
+
+
+def plan_text(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def test_attach_matches_equals_left_outer_join(spark):
     left = spark.createDataFrame([(1, "A"), (2, "B"), (3, None), (4, "Z"), (5, "A")], "i int, code string")
     right = spark.createDataFrame([("A", 10), ("A", 11), ("B", 20), (None, 99)], "code2 string, v int")
