@@ -19,11 +19,13 @@ RECORD = ["ano", "complemento", "codigo_fabricante", "marca", "modelo"]
 
 
 def feed_exact_duplicates_of(feed: DataFrame) -> DataFrame:
-    """Rows, distinct rows and extra copies per sync run."""
-    distinct = feed.select(*FEED_COLUMNS).distinct().groupBy("lote").agg(F.count(F.lit(1)).alias("distintas"))
-    rows = feed.groupBy("lote").agg(F.count(F.lit(1)).alias("linhas"))
-    joined = rows.join(distinct, "lote")
-    return joined.select("lote", "linhas", "distintas", (F.col("linhas") - F.col("distintas")).alias("copias_extras"))
+    """Rows, distinct rows and extra copies per sync run.
+
+    Equal rows are brought together before they are counted: few rows have
+    copies, so counting where they are read would hold nearly all of them."""
+    copies = by_vehicle(feed.select(*FEED_COLUMNS)).groupBy(*FEED_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    per_run = copies.groupBy("lote").agg(F.sum("n").alias("linhas"), F.count(F.lit(1)).alias("distintas"))
+    return per_run.select("lote", "linhas", "distintas", (F.col("linhas") - F.col("distintas")).alias("copias_extras"))
 
 
 def feed_null_profile_of(feed: DataFrame) -> DataFrame:

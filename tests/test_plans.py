@@ -79,6 +79,11 @@ def test_feed_checks_shuffle_the_feed_once(spark, small_dir):
         assert plan.count("Exchange hashpartitioning") == 1, plan
 
 
+def test_exact_duplicates_are_counted_after_the_shuffle(spark, small_dir):
+    plan = plan_of(feed_checks.feed_exact_duplicates_of(inputs.feed(spark, small_dir)))
+    assert plan.count("FileScan") == 1 and "Aggregate" not in plan.rpartition("Exchange")[2], plan
+
+
 def test_lote_diff_counts_gaps_and_missing_makers(spark):
     # Made up for the test: A pauses in run 2, B loses its manufacturer, run 3 sends no row, C comes last.
     sent = [(1, "A", "x"), (1, "B", "x"), (2, "B", None), (4, "A", "x"), (4, "B", None), (5, "A", "y"), (5, "B", None), (5, "C", None)]
