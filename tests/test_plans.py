@@ -4,7 +4,7 @@ skew-splittable and top-k does not sort globally."""
 
 from __future__ import annotations
 
-from fitlake.plans import feed_checks, inputs, reports
+from fitlake.plans import feed_checks, inputs, pipeline, reports
 from fitlake.plans.layers import gold, silver_alias, silver_products, vehicle_batch
 
 
@@ -84,6 +84,11 @@ def test_exact_duplicates_are_counted_after_the_shuffle(spark, small_dir):
     assert plan.count("FileScan") == 1 and "Aggregate" not in plan.rpartition("Exchange")[2], plan
 
 
+def test_sql_gold_does_not_sort_vehicles(spark, small_dir, scratch):
+    plan = plan_of(pipeline.gold_sql_view(spark, small_dir, lake=scratch))
+    assert "ShuffledHashJoin [produto_codigo_original_fabricante" in plan, plan
+
+
 def test_lote_diff_counts_gaps_and_missing_makers(spark):
     # Made up for the test: A pauses in run 2, B loses its manufacturer, run 3 sends no row, C comes last.
     sent = [(1, "A", "x"), (1, "B", "x"), (2, "B", None), (4, "A", "x"), (4, "B", None), (5, "A", "y"), (5, "B", None), (5, "C", None)]
