@@ -89,6 +89,11 @@ def test_sql_gold_does_not_sort_vehicles(spark, small_dir, scratch):
     assert "ShuffledHashJoin [produto_codigo_original_fabricante" in plan, plan
 
 
+def test_stored_vehicles_hold_no_hashes(spark, small_dir, scratch):
+    _, _, vehicles, root = pipeline.stored_silver(spark, small_dir, scratch)
+    assert "id" in vehicles.columns and "id" not in pipeline.stored_vehicles(spark, root).current().columns
+
+
 def test_lote_diff_counts_gaps_and_missing_makers(spark):
     # Made up for the test: A pauses in run 2, B loses its manufacturer, run 3 sends no row, C comes last.
     sent = [(1, "A", "x"), (1, "B", "x"), (2, "B", None), (4, "A", "x"), (4, "B", None), (5, "A", "y"), (5, "B", None), (5, "C", None)]
