@@ -76,6 +76,16 @@ def test_change_log_turns_gold_before_into_gold_after(spark, few_runs, scratch):
     assert +before == after and min(before.values()) >= 0
 
 
+def test_a_run_changes_makers_and_brings_vehicles(spark):
+    # Made up for the test: A keeps its maker, B gets another, C gets none, D is a code's first vehicle, E isn't sent again.
+    sent = [(1, "A", "x"), (1, "B", "x"), (1, "C", "x"), (1, "E", "x"), (2, "A", "x"), (2, "B", "y"), (2, "C", None), (2, "D", "x")]
+    columns = "lote bigint, coletado_em timestamp, ano bigint, codigo_fabricante string, complemento string, fabricante string, marca string, modelo string"
+    feed = spark.createDataFrame([(lote, None, None, code, "t", maker, None, None) for lote, code, maker in sent], columns)
+    got = rows(sync.vehicle_changes(feed, 2), ["codigo_fabricante", "complemento", "fabricante", "n"])
+    want = [("B", "t", "x", -1), ("B", "t", "y", 1), ("C", "t", "x", -1), ("C", "t", None, 1), ("D", "t", "x", 1), ("D", None, None, -1)]
+    assert got == Counter(want)
+
+
 def test_sync_keeps_untouched_rows_and_repeats_nothing(spark, few_runs, scratch):
     first = rows(sync.feed_sync_to_gold(spark, few_runs, lake=scratch))
     assert rows(sync.feed_sync_to_gold(spark, few_runs, lake=scratch)) == first
